@@ -103,6 +103,11 @@ def _dbl(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def category_token(value: str) -> str:
+    """The indexer's token for a category value (matches ``concat('v', hex(value))`` in SQL)."""
+    return "v" + value.encode("utf-8").hex().upper()
+
+
 def preprocessing_sql(config: ModelConfig, vocab: dict[str, list[str | None]], stats: ScalerStats) -> str:
     """The fitted scaler and missing-value slots as one SELECT over ``__THIS__``."""
     exprs = []
@@ -114,7 +119,9 @@ def preprocessing_sql(config: ModelConfig, vocab: dict[str, list[str | None]], s
             x = f"nanvl(TRY_CAST({_q(c)} AS DOUBLE), CAST(NULL AS DOUBLE))"
             exprs.append(f"coalesce(({x} - {_dbl(mean)}) / {_dbl(div)}, 0.0D) AS {_q('__s_' + c)}")
     for c in config.cat_features:
-        exprs.append(f"CAST({_q(c)} AS STRING) AS {_q('__c_' + c)}")
+        # Categories are indexed by a hex token of their UTF-8 text: equal exactly when the
+        # text is equal, and always a valid attribute name for the encoder's metadata.
+        exprs.append(f"concat('v', hex(CAST({_q(c)} AS STRING))) AS {_q('__c_' + c)}")
         if None in vocab[c]:
             exprs.append(f"CASE WHEN {_q(c)} IS NULL THEN 1.0D ELSE 0.0D END AS {_q('__n_' + c)}")
     return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
@@ -126,12 +133,12 @@ def build_pipeline(config: ModelConfig, vocab: dict[str, list[str | None]], stat
     stages = [SQLTransformer(statement=preprocessing_sql(config, vocab, stats))]
     assembled: list[str] = []
     if cats:
-        labels = [[v for v in vocab[c] if v is not None] for c in cats]
-        stages.append(
-            StringIndexerModel.from_arrays_of_labels(
-                labels, inputCols=[f"__c_{c}" for c in cats], outputCols=[f"__i_{c}" for c in cats], handleInvalid="keep"
+        # One indexer per column: vocabularies differ in length.
+        for c in cats:
+            labels = [category_token(v) for v in vocab[c] if v is not None]
+            stages.append(
+                StringIndexerModel.from_labels(labels, inputCol=f"__c_{c}", outputCol=f"__i_{c}", handleInvalid="keep")
             )
-        )
         stages.append(
             OneHotEncoder(inputCols=[f"__i_{c}" for c in cats], outputCols=[f"__o_{c}" for c in cats], dropLast=True)
         )
@@ -250,16 +257,18 @@ class ModelRegistry:
             self._loaded[path] = model
             return RegisteredModel(name, version, path, record, model)
 
-    def load(self, name: str, version: int) -> RegisteredModel:
+    def load(self, name: str, version: int, from_storage: bool = False) -> RegisteredModel:
+        """Load a version; ``from_storage`` always reads the saved files, never a model in memory."""
         metas = [m for m in self.versions(name) if m["version"] == version]
         if not metas:
             raise KeyError(f"model {name} has no version {version}")
         meta = metas[0]
         with self._lock:
-            model = self._loaded.get(meta["path"])
+            model = None if from_storage else self._loaded.get(meta["path"])
             if model is None:
                 model = PipelineModel.load(meta["path"])
-                self._loaded[meta["path"]] = model
+                if not from_storage:
+                    self._loaded[meta["path"]] = model
         return RegisteredModel(name, version, meta["path"], meta, model)
 
     def latest(self, name: str) -> RegisteredModel:

@@ -1,7 +1,7 @@
 """Session settings and the shared workspace folder.
 
 Every job that writes (tables, models, streaming checkpoints) writes below one
-shared root.  The root is read from the session: ``roomcast.workspace`` if set,
+shared root.  The root is read from the session: ``spark.roomcast.workspace`` if set,
 else Spark's ``spark.checkpoint.dir``, else a folder inside the SQL warehouse.
 On a cluster both of the latter name shared storage, never a machine-local
 temporary folder.
@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-WORKSPACE_CONF = "roomcast.workspace"
+WORKSPACE_CONF = "spark.roomcast.workspace"
 
 _lock = threading.Lock()
 

@@ -30,7 +30,7 @@ def spark():
         8,
         extra={
             "spark.checkpoint.dir": scratch + "/checkpoints",
-            "roomcast.workspace": scratch + "/workspace",
+            "spark.roomcast.workspace": scratch + "/workspace",
             "spark.sql.warehouse.dir": scratch + "/warehouse",
             "spark.driver.memory": "8g",
         },
