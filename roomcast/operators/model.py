@@ -157,7 +157,8 @@ def build_pipeline(config: ModelConfig, vocab: dict[str, list[str | None]], stat
             stepSize=config.eta,
             seed=config.seed,
             maxBins=max_bins,
-            cacheNodeIds=True,
+            # Caching node ids pays off only for deep trees; shallow ones ship the tree instead.
+            cacheNodeIds=config.max_depth > 8,
             checkpointInterval=10,
         )
     )
