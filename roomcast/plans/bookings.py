@@ -28,7 +28,7 @@ from roomcast.sources.tables import read_path, read_table, replace_table
 
 CATEGORICAL = ["type_of_meal_plan", "room_type_reserved", "market_segment_type"]
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 # Clean bookings and the split, as DuckDB SQL over a view named ``bookings``.
 CLEAN_BOOKINGS_SQL = """
 valid AS (

@@ -41,7 +41,7 @@ from roomcast.sources.tables import append_table, max_value, path_exists, read_p
 FEATURE_CASTS = {"no_of_previous_cancellations": "int", "avg_price_per_room": "float"}
 LOOKED_UP = list(FEATURE_CASTS)
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 # Current loads, as DuckDB SQL over a view named ``booking_loads``; ``{version_filter}``
 # narrows the loads read.
 CURRENT_LOADS_SQL_TEMPLATE = """

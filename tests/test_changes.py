@@ -1,4 +1,4 @@
-"""Change-feed jobs checked against reference SQL, plus the laws of the sync:
+"""Change-feed jobs checked against result SQL, plus the laws of the sync:
 replaying or re-splitting the feed leaves the same copy, and a stopped sync
 resumes without loss or double application."""
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, where, job, sql):
+def test_matches_result_sql(spark, request, where, job, sql):
     data_dir = request.getfixturevalue(where)
     con = duck_for(data_dir)
     df = job(spark, data_dir)
@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, request, where, job, sql):
     assert_same_rows(df, con, sql)
 
 
-def test_sync_in_triggers_matches_reference(spark, sf_tiny):
+def test_sync_in_triggers_matches_result_sql(spark, sf_tiny):
     con = duck_for(sf_tiny)
     df = C.sync_in_triggers(spark, sf_tiny)
     assert_same_rows(df, con, C.SYNC_IN_TRIGGERS_SQL)

@@ -1,4 +1,4 @@
-"""Jobs over the appended loads, checked against reference SQL in DuckDB, plus
+"""Jobs over the appended loads, checked against result SQL in DuckDB, plus
 the laws of the encoders, the sampler and the preparation load."""
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, where, job, sql):
+def test_matches_result_sql(spark, request, where, job, sql):
     data_dir = request.getfixturevalue(where)
     con = duck_for(data_dir)
     df = job(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Request-log jobs checked against reference SQL, estimates checked against
+"""Request-log jobs checked against result SQL, estimates checked against
 exact answers within their stated error, and record conforming checked on
 made-up records."""
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, where, job, sql):
+def test_matches_result_sql(spark, request, where, job, sql):
     data_dir = request.getfixturevalue(where)
     con = duck_for(data_dir)
     df = job(spark, data_dir)
