@@ -27,9 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True,
+             options: dict[str, str] | None = None) -> DataFrame:
     """Read a CSV export.  With ``schema`` the inference pass over the file is skipped."""
-    reader = spark.read.option("header", str(header).lower())
+    reader = spark.read.option("header", str(header).lower()).options(**(options or {}))
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
