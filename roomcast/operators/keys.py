@@ -32,11 +32,12 @@ class KeyViolation(ValueError):
 
 
 def require_primary_key(df: DataFrame, keys: list[str]) -> None:
-    """Fail when ``df`` holds a null key or a key twice (one aggregation, nothing collected but counts)."""
+    """Fail when ``df`` holds a null key or a key twice: one aggregation, stopping at the first offender."""
     any_null = None
     for k in keys:
         any_null = F.col(k).isNull() if any_null is None else (any_null | F.col(k).isNull())
-    nulls = df.where(any_null).limit(1).count()
-    dupes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
-    if nulls or dupes:
-        raise KeyViolation(f"primary key {keys} violated: null keys={bool(nulls)}, duplicate keys={bool(dupes)}")
+    offenders = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | any_null).limit(1).collect()
+    )
+    if offenders:
+        raise KeyViolation(f"primary key {keys} violated, e.g. {offenders[0].asDict()}")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from roomcast.functions.columns import label_flag, stay_length
-from roomcast.operators.preprocess import ScalerStats, fit_scaler, fit_vocabulary
+from roomcast.operators.preprocess import ScalerStats, fit_preprocessing
 from roomcast.session import ensure_checkpoint_dir
 from roomcast.sources.schemas import KEY, TARGET
 
@@ -185,8 +185,7 @@ def fit_classifier(train: DataFrame, config: ModelConfig, n_rows: int | None = N
     data = training_input(train, config)
     if n_rows is None:
         n_rows = data.count()
-    vocab = fit_vocabulary(data, list(config.cat_features))
-    stats = fit_scaler(data, config.numeric_inputs)
+    vocab, stats = fit_preprocessing(data, list(config.cat_features), config.numeric_inputs)
     pipeline = build_pipeline(config, vocab, stats)
     parts = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
     model = pipeline.fit(data.repartition(parts))

@@ -108,6 +108,30 @@ def one_hot_array(col: str, vocabulary: list[str | None]) -> Column:
     return F.array(*slots) if slots else F.array().cast("array<double>")
 
 
+def fit_preprocessing(train: DataFrame, cat_cols: list[str], num_cols: list[str]) -> tuple[dict[str, list[str | None]], ScalerStats]:
+    """Vocabularies and scaler statistics from one aggregation pass over the training rows.
+
+    Distinct values are gathered per column with ``collect_set`` (partial sets combine
+    map-side; their size is the vocabulary's, not the rows'), next to counts, means and
+    population deviations of the numeric columns.
+    """
+    aggs = []
+    for i, c in enumerate(cat_cols):
+        x = F.col(c).cast("string")
+        aggs += [F.collect_set(x).alias(f"v{i}"), F.max(x.isNull().cast("int")).alias(f"z{i}")]
+    for i, c in enumerate(num_cols):
+        x = _numeric(c)
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+    if not aggs:
+        return {}, ScalerStats([])
+    row = train.agg(*aggs).first()
+    vocab = {c: sorted(row[f"v{i}"]) + ([None] if row[f"z{i}"] == 1 else []) for i, c in enumerate(cat_cols)}
+    stats = ScalerStats(list(num_cols))
+    for i, c in enumerate(num_cols):
+        stats.n[c], stats.mean[c], stats.std[c] = row[f"n{i}"], row[f"m{i}"], row[f"s{i}"]
+    return vocab, stats
+
+
 def feature_array(cat_cols: list[str], vocab: dict[str, list[str | None]], num_cols: list[str], stats: ScalerStats) -> Column:
     """One-hot blocks in column order, then standardised numeric columns; a null input gives a null element."""
     parts = [one_hot_array(c, vocab[c]) for c in cat_cols]

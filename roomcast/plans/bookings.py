@@ -7,6 +7,7 @@ Jobs that write choose a fresh run folder in the shared workspace.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,10 +163,14 @@ def ingest_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or new_run_dir(spark, "ingest_bookings")
     raw = spark.read.schema(BOOKINGS).parquet(f"{data_dir.rstrip('/')}/bookings.parquet")
-    clean = clean_bookings(raw)
-    require_primary_key(clean, [KEY])
-    replace_table(quarantine_rows(raw), f"{out_dir}/quarantine")
-    replace_table(clean, f"{out_dir}/bookings", properties={"primary_key": KEY, "description": "clean booking export"})
+    # Kept for the key check and the write, so the cleaning aggregation runs once.
+    clean = clean_bookings(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_primary_key(clean, [KEY])
+        replace_table(quarantine_rows(raw), f"{out_dir}/quarantine")
+        replace_table(clean, f"{out_dir}/bookings", properties={"primary_key": KEY, "description": "clean booking export"})
+    finally:
+        clean.unpersist()
     return read_path(spark, f"{out_dir}/bookings", BOOKINGS)
 
 

@@ -27,8 +27,7 @@ from roomcast.operators.model import read_model_configs
 from roomcast.operators.preprocess import (
     category_vocabulary as vocabulary_rows,
     feature_array,
-    fit_scaler,
-    fit_vocabulary,
+    fit_preprocessing,
     one_hot_array,
     scaler_statistics as scaler_rows,
     standardised,
@@ -194,8 +193,7 @@ def _fitted(spark: SparkSession, data_dir: str):
     cfg = basic_config(spark, data_dir)
     cur = current(spark, data_dir)
     train = cur.where(F.col("split") == "train")
-    vocab = fit_vocabulary(train, list(cfg.cat_features))
-    stats = fit_scaler(train, list(cfg.num_features))
+    vocab, stats = fit_preprocessing(train, list(cfg.cat_features), list(cfg.num_features))
     return cfg, cur, vocab, stats
 
 
