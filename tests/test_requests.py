@@ -105,3 +105,21 @@ def test_category_shift_shares_sum_to_one(spark, odd_dir):
     assert len(sums) == 3
     for row in sums:
         assert abs(row["t"] - 1) < 1e-9 and abs(row["r"] - 1) < 1e-9
+
+
+def test_numeric_shift_matches_brute_force(spark, odd_dir):
+    from roomcast.operators.requests import conform_records
+    from roomcast.plans.loads import current
+
+    got = {r["column_name"]: r for r in R.request_numeric_shift(spark, odd_dir).collect()}
+    train = current(spark, odd_dir).where("split = 'train'").toPandas()
+    recs = conform_records(R.counted_records(R.scoring_log(spark, odd_dir))).toPandas()
+    assert set(got) == set(R.NUMERIC_INPUTS)
+    for c in R.NUMERIC_INPUTS:
+        for prefix, frame in (("train", train), ("request", recs)):
+            col = frame[c].astype("float64")
+            row = got[c]
+            assert row[f"{prefix}_rows"] == len(frame)
+            assert abs(row[f"{prefix}_missing_share"] - col.isna().mean()) < 1e-9
+            assert abs(row[f"{prefix}_mean"] - col.mean()) < 1e-9
+            assert abs(row[f"{prefix}_std"] - col.std(ddof=0)) < 1e-9
