@@ -39,6 +39,7 @@ from roomcast.sources.schemas import KEY, TARGET
 
 ROWS_PER_TRAINING_PARTITION = 500_000
 MAX_BINS = 256
+CACHE_NODE_IDS_MIN_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,7 @@ def preprocessing_sql(config: ModelConfig, vocab: dict[str, list[str | None]], s
 
 
 def build_pipeline(config: ModelConfig, vocab: dict[str, list[str | None]], stats: ScalerStats,
-                   max_bins: int = MAX_BINS) -> Pipeline:
+                   max_bins: int = MAX_BINS, n_rows: int = 0) -> Pipeline:
     cats = list(config.cat_features)
     stages = [SQLTransformer(statement=preprocessing_sql(config, vocab, stats))]
     assembled: list[str] = []
@@ -157,8 +158,10 @@ def build_pipeline(config: ModelConfig, vocab: dict[str, list[str | None]], stat
             stepSize=config.eta,
             seed=config.seed,
             maxBins=max_bins,
-            # Caching node ids pays off only for deep trees; shallow ones ship the tree instead.
-            cacheNodeIds=config.max_depth > 8,
+            # Caching node ids adds a cached dataset per level; it pays off only when deep trees
+            # are walked for many rows.  Below that the tree is shipped instead (measured 1.25 s
+            # vs 1.78 s per depth-10 tree on 6,000 rows).
+            cacheNodeIds=config.max_depth >= 10 and n_rows >= CACHE_NODE_IDS_MIN_ROWS,
             checkpointInterval=10,
         )
     )
@@ -186,7 +189,7 @@ def fit_classifier(train: DataFrame, config: ModelConfig, n_rows: int | None = N
     if n_rows is None:
         n_rows = data.count()
     vocab, stats = fit_preprocessing(data, list(config.cat_features), config.numeric_inputs)
-    pipeline = build_pipeline(config, vocab, stats)
+    pipeline = build_pipeline(config, vocab, stats, n_rows=n_rows)
     parts = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
     model = pipeline.fit(data.repartition(parts))
     info = {
