@@ -35,9 +35,9 @@ def reduce_changes(changes: DataFrame, key: str, value_cols: list[str]) -> DataF
     arrival order do not matter: the result is a max over (version, rank).
     """
     rows = changes.where(F.col(CHANGE).isin(*STATE_CHANGES))
-    best = F.max(F.struct(F.col(VERSION).alias("v"), change_rank().alias("r"), *[F.col(c) for c in value_cols])).alias("_s")
+    best = F.max(F.struct(F.col(VERSION).alias("__version"), change_rank().alias("__rank"), *[F.col(c) for c in value_cols])).alias("__s")
     return rows.groupBy(key).agg(best).select(
-        key, F.col("_s.v").alias(VERSION), F.col("_s.r").alias("_rank"), *[F.col("_s." + c).alias(c) for c in value_cols]
+        key, F.col("__s.__version").alias(VERSION), F.col("__s.__rank").alias("_rank"), *[F.col("__s." + c).alias(c) for c in value_cols]
     )
 
 
@@ -48,9 +48,9 @@ def merge_states(a: DataFrame, b: DataFrame, key: str, value_cols: list[str]) ->
     gives the same state.
     """
     both = a.unionByName(b)
-    best = F.max(F.struct(F.col(VERSION).alias("v"), F.col("_rank").alias("r"), *[F.col(c) for c in value_cols])).alias("_s")
+    best = F.max(F.struct(F.col(VERSION).alias("__version"), F.col("_rank").alias("__rank"), *[F.col(c) for c in value_cols])).alias("__s")
     return both.groupBy(key).agg(best).select(
-        key, F.col("_s.v").alias(VERSION), F.col("_s.r").alias("_rank"), *[F.col("_s." + c).alias(c) for c in value_cols]
+        key, F.col("__s.__version").alias(VERSION), F.col("__s.__rank").alias("_rank"), *[F.col("__s." + c).alias(c) for c in value_cols]
     )
 
 
@@ -67,7 +67,7 @@ def table_state(changes: DataFrame, key: str, value_cols: list[str], as_of=None)
 
 
 def previous_per_key(rows: DataFrame, key: str, order_col: str, payload: list[str], buckets: int = 1024) -> DataFrame:
-    """For rows unique per (key, order), attach the payload of the key's previous row as ``_prev``.
+    """For rows unique per (key, order), attach the key's previous row as ``_prev`` (``__order`` and the payload).
 
     A plain window partitioned by key would put a hot key in one task.  Instead rows are cut
     into ``buckets`` ranges of ``order_col``: the previous row is looked up inside the
@@ -79,7 +79,7 @@ def previous_per_key(rows: DataFrame, key: str, order_col: str, payload: list[st
         return rows.withColumn("_prev", F.lit(None).cast(rows.select(F.struct(*payload)).schema[0].dataType))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    item = F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in payload])
+    item = F.struct(F.col(order_col).alias("__order"), *[F.col(c) for c in payload])
     b = rows.withColumn("_b", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
     inner = b.withColumn("_p", F.lag(item).over(Window.partitionBy(key, "_b").orderBy(order_col)))
     last = b.groupBy(key, "_b").agg(F.max(item).alias("_last"))
@@ -91,10 +91,10 @@ def previous_per_key(rows: DataFrame, key: str, order_col: str, payload: list[st
 def version_states(changes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     """One row per (key, version): the state the version leaves, ``_after_live`` and its values."""
     per_version = changes.groupBy(key, VERSION).agg(
-        F.max(F.struct(change_rank().alias("r"), *[F.col(c) for c in value_cols])).alias("_s")
+        F.max(F.struct(change_rank().alias("__rank"), *[F.col(c) for c in value_cols])).alias("__s")
     )
     return per_version.select(
-        key, VERSION, (F.col("_s.r") == 1).alias("_after_live"), *[F.col("_s." + c).alias(c) for c in value_cols]
+        key, VERSION, (F.col("__s.__rank") == 1).alias("_after_live"), *[F.col("__s." + c).alias(c) for c in value_cols]
     )
 
 

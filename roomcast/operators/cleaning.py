@@ -90,11 +90,11 @@ def current_loads(loads: DataFrame, key: str = KEY, label_col: str = TARGET, ver
     body = [F.col(c) for c in others]
     # Ordered first by load number: max picks the latest load's largest row and the
     # negated load number in min picks the latest load's smallest row.
-    hi = F.max(F.struct(F.col(version_col).alias("_v"), *body)).alias("_hi")
-    lo = F.min(F.struct((-F.col(version_col)).alias("_v"), *body)).alias("_lo")
+    hi = F.max(F.struct(F.col(version_col).alias("__v"), *body)).alias("_hi")
+    lo = F.min(F.struct((-F.col(version_col)).alias("__v"), *body)).alias("_lo")
     grouped = df.groupBy(key).agg(hi, lo)
     same = F.struct(*[F.col("_hi." + c) for c in others]).eqNullSafe(F.struct(*[F.col("_lo." + c) for c in others]))
     out = grouped.where(same).select(
-        key, *[F.col("_hi." + c).alias(c) for c in others], F.col("_hi._v").alias(version_col)
+        key, *[F.col("_hi." + c).alias(c) for c in others], F.col("_hi.__v").alias(version_col)
     )
     return out.select(*loads.columns)

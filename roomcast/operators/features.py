@@ -113,19 +113,19 @@ def keyed_changes(old: DataFrame, new: DataFrame, key: str, value_cols: list[str
 
     One full outer join on the key; values compare null-safely, unchanged keys give nothing.
     """
-    o = old.select(key, F.struct(*value_cols).alias("_o"))
-    n = new.select(key, F.struct(*value_cols).alias("_n"))
+    o = old.select(key, F.struct(*value_cols).alias("__old"))
+    n = new.select(key, F.struct(*value_cols).alias("__new"))
     joined = o.join(n, key, "full_outer")
 
     def tagged(kind: str, values: str):
-        return F.struct(F.lit(kind).alias("kind"), F.col(values).alias("v"))
+        return F.struct(F.lit(kind).alias("kind"), F.col(values).alias("values"))
 
     changes = (
-        F.when(F.col("_o").isNull(), F.array(tagged("insert", "_n")))
-        .when(F.col("_n").isNull(), F.array(tagged("delete", "_o")))
-        .when(~F.col("_o").eqNullSafe(F.col("_n")), F.array(tagged("update_preimage", "_o"), tagged("update_postimage", "_n")))
-        .otherwise(F.array().cast("array<struct<kind:string,v:" + old.select(F.struct(*value_cols)).schema[0].dataType.simpleString() + ">>"))
+        F.when(F.col("__old").isNull(), F.array(tagged("insert", "__new")))
+        .when(F.col("__new").isNull(), F.array(tagged("delete", "__old")))
+        .when(~F.col("__old").eqNullSafe(F.col("__new")), F.array(tagged("update_preimage", "__old"), tagged("update_postimage", "__new")))
+        .otherwise(F.array().cast("array<struct<kind:string,values:" + old.select(F.struct(*value_cols)).schema[0].dataType.simpleString() + ">>"))
     )
-    return joined.select(key, F.explode(changes).alias("_c")).select(
-        key, *[F.col("_c.v." + c).alias(c) for c in value_cols], F.col("_c.kind").alias(change_col)
+    return joined.select(key, F.explode(changes).alias("__c")).select(
+        key, *[F.col("__c.values." + c).alias(c) for c in value_cols], F.col("__c.kind").alias(change_col)
     )
