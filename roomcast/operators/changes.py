@@ -41,8 +41,14 @@ def reduce_changes(changes: DataFrame, key: str, value_cols: list[str]) -> DataF
     )
 
 
+def state_rows(changes: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
+    """State-setting change rows in the shape of a reduced state, not yet reduced per key."""
+    rows = changes.where(F.col(CHANGE).isin(*STATE_CHANGES))
+    return rows.select(key, F.col(VERSION), change_rank().alias("_rank"), *[F.col(c) for c in value_cols])
+
+
 def merge_states(a: DataFrame, b: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """Combine two reduced states (the output of ``reduce_changes``): the higher version wins.
+    """Combine two states (reduced, or rows from ``state_rows``): per key the higher version wins.
 
     Idempotent and order-free, so re-applying a batch or splitting changes differently
     gives the same state.

@@ -56,6 +56,14 @@ def loads_current(spark: SparkSession, data_dir: str, version: int | None = None
     return current_loads(read_table(spark, data_dir, "booking_loads"), version=version)
 
 
+def dataset_version(spark: SparkSession, data_dir: str, version: int | None = None) -> int | None:
+    """Highest load number read (a scan of one column, no cleaning pass)."""
+    loads = read_table(spark, data_dir, "booking_loads")
+    if version is not None:
+        loads = loads.where(F.col("batch_id") <= version)
+    return max_value(loads, "batch_id")
+
+
 def input_signature(spark: SparkSession, data_dir: str) -> list[list[str]]:
     fields = [f for f in read_table(spark, data_dir, "bookings").schema.fields if f.name != TARGET]
     return [[f.name, f.dataType.simpleString()] for f in fields]
@@ -71,7 +79,7 @@ def fit_on_loads(spark: SparkSession, data_dir: str, config_name: str = "basic",
     train = cur.where(F.col("split") == "train")
     meta = {
         "config_name": config_name,
-        "dataset_version": max_value(cur, "batch_id"),
+        "dataset_version": dataset_version(spark, data_dir, version),
         "input_signature": input_signature(spark, data_dir),
         "training_data": "current loads",
     }
@@ -103,7 +111,7 @@ def engineered_model(spark: SparkSession, data_dir: str, version: int | None = N
     train = engineered_rows(spark, cur.where(F.col("split") == "train"), spec)
     meta = {
         "config_name": "engineered",
-        "dataset_version": max_value(cur, "batch_id"),
+        "dataset_version": dataset_version(spark, data_dir, version),
         "feature_spec": spec.to_json(),
         "input_signature": input_signature(spark, data_dir),
         "training_data": "current loads with feature lookups",
