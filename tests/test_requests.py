@@ -21,6 +21,7 @@ CASES = [
     (R.hot_lookup_keys, R.HOT_LOOKUP_KEYS_SQL),
     (R.serve_feature_lookups, R.SERVE_FEATURE_LOOKUPS_SQL),
     (R.lookup_hit_rate, R.LOOKUP_HIT_RATE_SQL),
+    (R.request_category_shift, R.REQUEST_CATEGORY_SHIFT_SQL),
 ]
 
 
