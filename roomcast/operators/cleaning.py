@@ -70,9 +70,25 @@ def quarantine_groups(bookings: DataFrame, key: str = KEY, label_col: str = TARG
 
 
 def quarantine_rows(bookings: DataFrame, key: str = KEY, label_col: str = TARGET) -> DataFrame:
-    """Every rejected export row with its reason, one output row per rejected input row."""
-    groups = quarantine_groups(bookings, key, label_col).where(F.col("reason") != "kept")
-    return groups.select(*bookings.columns, "reason", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))).alias("_one")).drop("_one")
+    """Every rejected export row with its reason, one output row per rejected input row.
+
+    Rejected means a null key, a label other than the two exact values, or a key with two or
+    more different rows; exact repeats of a clean row are not rejected.  Rows are kept as
+    they are (no expansion of counted copies): conflicting keys are found by aggregation and
+    their rows selected with a semi-join.
+    """
+    pre = (
+        F.when(F.col(key).isNull(), F.lit("null_key"))
+        .when(F.col(label_col).isNull() | ~valid_label(label_col), F.lit("bad_label"))
+    )
+    tagged = bookings.withColumn("reason", pre)
+    rejected = tagged.where(F.col("reason").isNotNull())
+    rest = tagged.where(F.col("reason").isNull()).drop("reason")
+    variants = rest.groupBy(*bookings.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_variants")
+    )
+    conflicting = variants.where(F.col("_variants") > 1).select(key)
+    return rejected.unionByName(rest.join(conflicting, key, "left_semi").withColumn("reason", F.lit("conflicting_key")))
 
 
 def current_loads(loads: DataFrame, key: str = KEY, label_col: str = TARGET, version: int | None = None,

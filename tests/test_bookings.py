@@ -132,3 +132,15 @@ def test_price_deciles_within_rank_error(spark, odd_dir):
             target = math.ceil(q * n)
             ranks = [j + 1 for j, p in enumerate(prices) if p == v]
             assert ranks and min(abs(r - target) for r in ranks) <= math.ceil(0.01 * n)
+
+
+def test_quarantine_table_holds_only_rejected_rows(spark, odd_dir):
+    from roomcast.operators.cleaning import quarantine_rows
+
+    raw = B._bookings(spark, odd_dir)
+    rows = quarantine_rows(raw)
+    summary = {r["reason"]: r["rows"] for r in B.quarantine_summary(spark, odd_dir).collect()}
+    got = {r["reason"]: r["count"] for r in rows.groupBy("reason").count().collect()}
+    assert got == {k: v for k, v in summary.items() if k not in ("kept", "repeat")}
+    clean_keys = B._clean(spark, odd_dir).select("Booking_ID")
+    assert rows.where("reason = 'conflicting_key'").join(clean_keys, "Booking_ID").count() == 0
