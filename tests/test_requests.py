@@ -22,6 +22,7 @@ CASES = [
     (R.serve_feature_lookups, R.SERVE_FEATURE_LOOKUPS_SQL),
     (R.lookup_hit_rate, R.LOOKUP_HIT_RATE_SQL),
     (R.request_category_shift, R.REQUEST_CATEGORY_SHIFT_SQL),
+    (R.conform_request_records, R.CONFORM_REQUEST_RECORDS_SQL),
 ]
 
 
