@@ -102,6 +102,12 @@ SELECT market_segment_type, arrival_year, count(*) AS bookings,
        sum(CASE WHEN booking_status = 'Canceled' THEN 1 ELSE 0 END) / count(*) AS canceled_share
 FROM clean GROUP BY market_segment_type, arrival_year"""
 
+CANCELLATION_RATE_BY_LEAD_TIME_SQL = "WITH" + CLEAN_BOOKINGS_SQL + """
+SELECT CAST(floor(lead_time / 30) * 30 AS INTEGER) AS lead_time_from, count(*) AS bookings,
+       CAST(sum(CASE WHEN booking_status = 'Canceled' THEN 1 ELSE 0 END) AS BIGINT) AS canceled,
+       sum(CASE WHEN booking_status = 'Canceled' THEN 1 ELSE 0 END) / count(*) AS canceled_share
+FROM clean GROUP BY ALL"""
+
 BOOKING_KEY_VIOLATIONS_SQL = """
 WITH copies AS (SELECT *, count(*) AS c FROM bookings GROUP BY ALL),
 per_key AS (SELECT Booking_ID, CAST(sum(c) AS BIGINT) AS row_count, count(*) AS distinct_rows
@@ -310,6 +316,21 @@ def cancellation_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def cancellation_rate_by_lead_time(spark: SparkSession, data_dir: str, band_days: int = 30) -> DataFrame:
+    """Cancellation share of clean bookings per lead-time band (days from booking to arrival).
+
+    Lead time is carried in every booking but is not a configured model input; this report
+    shows how strongly cancellations depend on it.  A missing lead time is its own band.
+    """
+    clean = _clean(spark, data_dir)
+    band = (F.floor(F.col("lead_time") / F.lit(band_days)) * F.lit(band_days)).cast("int")
+    return (
+        clean.groupBy(band.alias("lead_time_from"))
+        .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col(TARGET) == "Canceled").alias("canceled"))
+        .withColumn("canceled_share", F.col("canceled") / F.col("bookings"))
+    )
+
+
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (B.unseen_category_rows, B.UNSEEN_CATEGORY_ROWS_SQL),
     (B.stay_length_function, B.STAY_LENGTH_SQL),
     (B.cancellation_rate_by_segment, B.CANCELLATION_RATE_BY_SEGMENT_SQL),
+    (B.cancellation_rate_by_lead_time, B.CANCELLATION_RATE_BY_LEAD_TIME_SQL),
     (B.booking_key_violations, B.BOOKING_KEY_VIOLATIONS_SQL),
     (B.quarantine_summary, B.QUARANTINE_SUMMARY_SQL),
     (B.invalid_arrival_dates, B.INVALID_ARRIVAL_DATES_SQL),
