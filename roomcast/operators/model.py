@@ -37,8 +37,11 @@ from roomcast.operators.preprocess import ScalerStats, fit_preprocessing
 from roomcast.session import ensure_checkpoint_dir
 from roomcast.sources.schemas import KEY, TARGET
 
-ROWS_PER_TRAINING_PARTITION = 500_000
-MAX_BINS = 256
+# Tree learning shuffles one histogram (features x bins x nodes) per partition and level,
+# so bins and partition count set the shuffle volume.  32 bins matched 256 in holdout
+# accuracy on the booking data; 2M-row partitions keep the partition count low.
+ROWS_PER_TRAINING_PARTITION = 2_000_000
+MAX_BINS = 32
 CACHE_NODE_IDS_MIN_ROWS = 1_000_000
 
 
@@ -282,7 +285,9 @@ class ModelRegistry:
 
 
 def model_fingerprint(config: ModelConfig, n_rows: int, row_hash: str, extra: dict | None = None) -> str:
-    payload = json.dumps({"config": asdict(config), "rows": n_rows, "hash": row_hash, "extra": extra or {}}, sort_keys=True)
+    payload = json.dumps(
+        {"config": asdict(config), "rows": n_rows, "hash": row_hash, "max_bins": MAX_BINS, "extra": extra or {}}, sort_keys=True
+    )
     return hashlib.sha1(payload.encode()).hexdigest()
 
 
