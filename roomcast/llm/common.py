@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
@@ -36,6 +37,11 @@ def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(stored) if stored.count() <= rows else stored
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def id_remainder(id_col: str, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: a fold that no other column influences."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % modulus

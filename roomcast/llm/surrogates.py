@@ -9,13 +9,12 @@ without a lookup table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm.common import read_input, staged
+from roomcast.llm.common import let, read_input, staged
 
 #: Letters that may replace each other, lower case: Latin, accented Latin, Cyrillic and Greek, vowels apart.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω",
@@ -43,11 +42,6 @@ def _noise(key: str, other: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{key}:"), F.lower(other)), 256)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _moved(part: Column, noise: Column, alphabets: list[str]) -> Column:
     """Each character moved within its alphabet by a distance taken from the noise."""
     def one(c: Column, by: Column) -> Column:
@@ -60,7 +54,7 @@ def _moved(part: Column, noise: Column, alphabets: list[str]) -> Column:
 
     def distance(noise: Column, i: Column) -> Column:
         return F.conv(F.substring(noise, F.pmod(i, F.lit(15)) * 4 + 1, F.lit(4)), 16, 10).cast("int")
-    return _let(noise, lambda n: F.array_join(F.transform(F.split(part, ""), lambda c, i: _let(
+    return let(noise, lambda n: F.array_join(F.transform(F.split(part, ""), lambda c, i: let(
         distance(n, i), lambda by: one(c, by))), ""))
 
 
@@ -75,7 +69,7 @@ def permuted(text: Column, key: str, alphabets: list[str] | None = None) -> Colu
     halves = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
     turn = lambda h, r: F.struct(    # the halves swap places, an even number of times
         h["b"].alias("a"), _moved(h["a"], _noise(key, F.concat_ws(":", r, h["b"])), alphabets).alias("b"))
-    return _let(F.aggregate(F.sequence(F.lit(1), F.lit(2 * ROUNDS)), halves, turn), lambda h: F.concat(h["a"], h["b"]))
+    return let(F.aggregate(F.sequence(F.lit(1), F.lit(2 * ROUNDS)), halves, turn), lambda h: F.concat(h["a"], h["b"]))
 
 
 def _check_sum(digits: Column) -> Column:
@@ -104,7 +98,7 @@ def _address(value: Column, key: str) -> Column:
     turn = lambda p, r: F.struct(p["b"].alias("a"), F.pmod(p["a"] + F.conv(F.substring(
         _noise(key + ":ip", F.concat_ws(":", r, p["b"])), 1, 6), 16, 10).cast("int"), F.lit(65536)).alias("b"))
     done = F.aggregate(F.sequence(F.lit(1), F.lit(2 * ROUNDS)), pairs, turn)
-    return _let(done, lambda p: F.concat_ws(".", *[x.cast("string") for x in (
+    return let(done, lambda p: F.concat_ws(".", *[x.cast("string") for x in (
         F.floor(p["a"] / 256), p["a"] % 256, F.floor(p["b"] / 256), p["b"] % 256)]))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
 
-from roomcast.llm.common import broadcast_if_small, read_input, staged
+from roomcast.llm.common import broadcast_if_small, let, read_input, staged
 from roomcast.session import new_run_dir
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -102,11 +102,10 @@ def records(stream: io.BufferedIOBase, wanted: list[tuple[str, set[str]]] = (),
 
 def base32_sha1(data: Column) -> Column:
     """SHA-1 in upper-case base32: every five hexadecimal digits make four characters."""
-    digest = F.sha1(data)
     letter = lambda n, by: F.substring(F.lit(BASE32), F.pmod(F.floor(n / by), F.lit(32)).cast("int") + 1, F.lit(1))
-    part = lambda i: F.conv(F.substring(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("long")
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.concat(
-        *[letter(part(i), by) for by in (32768, 1024, 32, 1)])), "")
+    letters = lambda part: F.concat(*[letter(part, by) for by in (32768, 1024, 32, 1)])
+    return let(F.sha1(data), lambda digest: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: let(
+        F.conv(F.substring(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("long"), letters)), ""))
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
