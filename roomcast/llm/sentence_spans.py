@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm.common import WORD, WordHashes, broadcast_if_small, mix, read_input, staged
+from roomcast.llm.common import WORD, WordHashes, mix, read_input, staged
 
 SENTENCES = 3          # least sentences in a run
 WORDS = 20             # least words in a run
@@ -92,7 +92,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = runs.groupBy("run").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     repeated = staged(repeated.select("run", F.col("kept.id").alias("kept_id"), F.col("kept.first").alias("kept_first")),
                       "sentence-spans")
-    later = runs.join(broadcast_if_small(repeated), "run").where("id != kept_id OR first != kept_first")
+    later = runs.join(repeated, "run").where("id != kept_id OR first != kept_first")
     spans = later.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))    # bounded by the text
     return texts.join(spans, "id", "left").mapInPandas(
         _removal_batches, "id long, text string, n_sentences int, n_removed int").withColumnsRenamed({"id": id_col, "text": text_col})
