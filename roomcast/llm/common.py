@@ -14,6 +14,7 @@ from roomcast.session import new_run_dir
 
 WORD = re.compile(r"\w+")
 BROADCAST_ROWS = 1_000_000
+FACTOR = 0x9E3779B97F4A7C15     # odd, so it has an inverse modulo 2**64
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -54,6 +55,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs ``values[start:end]``, equal for equal runs wherever they stand.
+
+    A polynomial over the values: the difference of two running sums, shifted back to the run's start.
+    """
+    powers = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(values), factor, dtype=np.uint64)])
+    total = np.r_[np.uint64(0), np.cumsum(values * powers(FACTOR)[:-1], dtype=np.uint64)]
+    return mix((total[end] - total[start]) * powers(pow(FACTOR, -1, 1 << 64))[start] + (end - start).astype(np.uint64))
+
+
 class WordHashes(dict):
     """64-bit hash of each word, remembered; forgets everything beyond ``limit`` words to bound memory."""
 

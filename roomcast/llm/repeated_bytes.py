@@ -19,13 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm.common import broadcast_if_small, mix, read_input, staged
+from roomcast.llm.common import broadcast_if_small, mix, read_input, run_hashes, staged
 
 LENGTH = 400                      # bytes of a string that counts as repeated
 PERIOD, STEP = 288, 24            # of the difference cover; STEP is about the root of twice the period
 CHUNK = 4 << 20                   # bytes hashed at a time
 BUCKET_BYTES = 24 << 20           # bytes of text per bucket
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 ENTRIES = "bucket int, keys binary, docs binary, places binary, known_docs binary, known_places binary"
 PLACES = "id long, places binary"
@@ -36,13 +35,6 @@ def difference_cover(period: int = PERIOD, step: int = STEP) -> np.ndarray:
     return np.union1d(np.arange(step // 2 + 1), np.arange(0, period, step))
 
 
-def window_hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """64-bit hash of the ``length`` bytes from each place on."""
-    power = np.cumprod(np.r_[np.uint64(1), np.full(len(data), FACTOR)])
-    total = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * power[:-1], dtype=np.uint64)]
-    return mix((total[at + length] - total[at]) * power[len(data) - at])
-
-
 def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes], pd.DataFrame]]:
     """Documents in groups of about CHUNK bytes: their ids, bytes and rows."""
     data = [(t or "").encode() for t in batch["text"]]
@@ -69,7 +61,8 @@ def _entries(select: Callable[[int, object], np.ndarray], length: int, buckets:
                 start = np.cumsum([0, *(len(d) for d in data)])[:-1]
                 offset = np.repeat(start, [len(p) for p in places])
                 places = np.concatenate(places)
-                hashed = window_hashes(np.frombuffer(b"".join(data), dtype=np.uint8), places + offset, length)
+                at = places + offset
+                hashed = run_hashes(BYTE_VALUES[np.frombuffer(b"".join(data), dtype=np.uint8)], at, at + length)
                 order = np.argsort(hashed)
                 same = hashed[order][1:] == hashed[order][:-1]
                 known = np.zeros(len(order), dtype=bool)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm.common import WORD, WordHashes, mix, read_input, staged
+from roomcast.llm.common import WORD, WordHashes, mix, read_input, run_hashes, staged
 
 SENTENCES = 3          # least sentences in a run
 WORDS = 20             # least words in a run
@@ -48,11 +48,7 @@ def sentence_runs(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.
     end = np.maximum(np.searchsorted(at, at[first] + WORDS), first + SENTENCES)
     first, end = first[end < len(at)], end[end < len(at)]
     hashed = mix(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
-    # A polynomial over the words, so that the hash of any run is a difference of two sums.
-    power = np.cumprod(np.r_[np.uint64(1), np.full(len(words), 0x9E3779B97F4A7C15, dtype=np.uint64)])
-    total = np.r_[np.uint64(0), np.cumsum(hashed * power[:-1], dtype=np.uint64)]
-    scale = power[len(words) - at[first]]
-    return mix((total[at[end]] - total[at[first]]) * scale + (at[end] - at[first]).astype(np.uint64)), first, end
+    return run_hashes(hashed, at[first], at[end]), first, end
 
 
 def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -39,10 +39,10 @@ class PieceLattice:
 
     def __init__(self, pieces: list[str], scores: np.ndarray | None = None):
         self.pieces = pieces
-        keys = np.array([self.key(p) for p in pieces], dtype=np.uint64)
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.longest = max(map(len, pieces))
+        known = {self.key(p[:n]): -1 for p in pieces for n in range(1, len(p))}    # beginnings of pieces
+        known |= {self.key(p): i for i, p in enumerate(pieces)}
+        self.keys = np.array(sorted(known), dtype=np.uint64)
+        self.ids = np.array([known[int(k)] for k in self.keys])
         self.scores = scores if scores is not None else self.normalised(1.0 / (np.arange(len(pieces) + 1) + 10.0))
 
     @staticmethod
@@ -60,17 +60,20 @@ class PieceLattice:
         """Start, end, words and pieces of all lattice edges of equally long words; the last piece stands for unknown characters."""
         n, length = codes.shape
         for i in range(length):
-            h = np.zeros(n, dtype=np.uint64)
-            for j in range(i + 1, min(length, i + self.longest) + 1):
-                h = (h ^ codes[:, j - 1]) * PRIME + np.uint64(1)
+            rows, h = np.arange(n), np.zeros(n, dtype=np.uint64)
+            for j in range(i + 1, length + 1):
+                h = (h ^ codes[rows, j - 1]) * PRIME + np.uint64(1)
                 at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
-                hit = np.flatnonzero(self.keys[at] == h)
+                begins = self.keys[at] == h
+                pieces = np.where(begins, self.ids[at], -1)
                 if j == i + 1:
-                    missing = np.flatnonzero(self.keys[at] != h)
-                    if len(missing):
-                        yield i, j, missing, np.full(len(missing), len(self.pieces))
-                if len(hit):
-                    yield i, j, hit, self.order[at[hit]]
+                    pieces[pieces < 0] = len(self.pieces)
+                hit = pieces >= 0
+                if hit.any():
+                    yield i, j, rows[hit], pieces[hit]
+                rows, h = rows[begins], h[begins]          # only what may grow into a longer piece
+                if not len(rows):
+                    break
 
     def forward(self, codes: np.ndarray, edges: list) -> np.ndarray:
         reach = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
