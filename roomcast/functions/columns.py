@@ -108,3 +108,15 @@ def category_normal_form(values: pd.Series) -> pd.Series:
     callers apply it to distinct values only.
     """
     return values.map(_normal_form, na_action="ignore")
+
+
+def utc_hour(instant: str | Column) -> Column:
+    """Start of the UTC hour of an instant, whatever the session's time zone."""
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def utc_day(instant: str | Column) -> Column:
+    """UTC date of an instant, whatever the session's time zone."""
+    micros = F.unix_micros(instant)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(86_400_000_000))) / 86_400_000_000).cast("int"))

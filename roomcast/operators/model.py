@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 import threading
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
@@ -37,14 +36,6 @@ from roomcast.operators.preprocess import ScalerStats, fit_preprocessing
 from roomcast.session import ensure_checkpoint_dir
 from roomcast.sources.schemas import KEY, TARGET
 
-# Tree learning shuffles one histogram (features x bins x nodes) per partition and level,
-# so bins and partition count set the shuffle volume.  32 bins matched 256 in holdout
-# accuracy on the booking data; 2M-row partitions keep the partition count low.
-ROWS_PER_TRAINING_PARTITION = 2_000_000
-MAX_BINS = 32
-CACHE_NODE_IDS_MIN_ROWS = 1_000_000
-
-
 @dataclass(frozen=True)
 class ModelConfig:
     """Column roles and boosting parameters of one model configuration."""
@@ -59,6 +50,9 @@ class ModelConfig:
     max_depth: int = 6
     test_size: float = 0.2
     seed: int = 42
+    max_bins: int = 256              # split points tried per continuous input
+    min_leaf_share: float = 0.2      # least share of the training rows in a leaf; chosen on held-back training rows
+    cache_node_ids: bool = False     # pays off for deep trees walked by very many rows
 
     @property
     def numeric_inputs(self) -> list[str]:
@@ -132,7 +126,7 @@ def preprocessing_sql(config: ModelConfig, vocab: dict[str, list[str | None]], s
 
 
 def build_pipeline(config: ModelConfig, vocab: dict[str, list[str | None]], stats: ScalerStats,
-                   max_bins: int = MAX_BINS, n_rows: int = 0) -> Pipeline:
+                   ) -> Pipeline:
     cats = list(config.cat_features)
     stages = [SQLTransformer(statement=preprocessing_sql(config, vocab, stats))]
     assembled: list[str] = []
@@ -160,11 +154,9 @@ def build_pipeline(config: ModelConfig, vocab: dict[str, list[str | None]], stat
             maxDepth=config.max_depth,
             stepSize=config.eta,
             seed=config.seed,
-            maxBins=max_bins,
-            # Caching node ids adds a cached dataset per level; it pays off only when deep trees
-            # are walked for many rows.  Below that the tree is shipped instead (measured 1.25 s
-            # vs 1.78 s per depth-10 tree on 6,000 rows).
-            cacheNodeIds=config.max_depth >= 10 and n_rows >= CACHE_NODE_IDS_MIN_ROWS,
+            maxBins=config.max_bins,
+            minWeightFractionPerNode=config.min_leaf_share,
+            cacheNodeIds=config.cache_node_ids,
             checkpointInterval=10,
         )
     )
@@ -180,7 +172,8 @@ def training_input(df: DataFrame, config: ModelConfig) -> DataFrame:
 
 def data_fingerprint(df: DataFrame) -> tuple[int, str]:
     """Row count and an order-independent hash of the rows (one aggregation pass)."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(
+        *[x for c in df.columns for x in (F.col(c), F.col(c).isNull())]).cast("decimal(38,0)")).alias("h")).first()
     return int(row["n"]), str(row["h"])
 
 
@@ -192,9 +185,8 @@ def fit_classifier(train: DataFrame, config: ModelConfig, n_rows: int | None = N
     if n_rows is None:
         n_rows = data.count()
     vocab, stats = fit_preprocessing(data, list(config.cat_features), config.numeric_inputs)
-    pipeline = build_pipeline(config, vocab, stats, n_rows=n_rows)
-    parts = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
-    model = pipeline.fit(data.repartition(parts))
+    pipeline = build_pipeline(config, vocab, stats)
+    model = pipeline.fit(data.repartition(spark.sparkContext.defaultParallelism))    # every core takes a share
     info = {
         "vocabulary": {c: vocab[c] for c in config.cat_features},
         "scaler": {c: [stats.n.get(c), stats.mean.get(c), stats.std.get(c)] for c in config.numeric_inputs},
@@ -286,7 +278,7 @@ class ModelRegistry:
 
 def model_fingerprint(config: ModelConfig, n_rows: int, row_hash: str, extra: dict | None = None) -> str:
     payload = json.dumps(
-        {"config": asdict(config), "rows": n_rows, "hash": row_hash, "max_bins": MAX_BINS, "extra": extra or {}}, sort_keys=True
+        {"config": asdict(config), "rows": n_rows, "hash": row_hash, "extra": extra or {}}, sort_keys=True
     )
     return hashlib.sha1(payload.encode()).hexdigest()
 

@@ -233,7 +233,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 def _log_version(spark: SparkSession, out_dir: str, table: str, path: str, version: int | None = None) -> None:
     """Append one row to the folder's change record: table, version, rows, time."""
     rows = read_path(spark, path).count()
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    now = datetime.now(timezone.utc)
     spark.createDataFrame([(table, version, rows, now)], "table string, version int, rows bigint, written_at timestamp") \
         .coalesce(1).write.mode("append").parquet(f"{out_dir}/_changes")
 
@@ -328,7 +328,7 @@ def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     highest already stored and is recorded, with row counts, in ``<out_dir>/_changes``.
     """
     out_dir = out_dir or new_run_dir(spark, "prepare_splits")
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    started = datetime.now(timezone.utc)
     clean = clean_bookings(read_table(spark, data_dir, "bookings"))
     _, _, cut = find_split_cut(clean, KEY, test_size, seed)
     train_path, test_path = f"{out_dir}/train", f"{out_dir}/test"

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.functions.columns import label_flag
+from roomcast.functions.columns import label_flag, utc_day
 from roomcast.operators.cleaning import clean_bookings, current_loads
 from roomcast.operators.features import FeatureSpec, apply_spec, write_feature_table
 from roomcast.operators.keys import require_primary_key
@@ -332,7 +332,7 @@ def request_scores_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: scored request records and how many were predicted to cancel."""
     reg = fit_on_loads(spark, data_dir, "basic")
     scored = score_conformed(reg, conformed_requests(spark, data_dir))
-    return scored.groupBy(F.to_date("received_at").alias("day")).agg(
+    return scored.groupBy(utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("predicted_booking_status") == 1).alias("predicted_canceled")
     ).withColumn("canceled_share", F.col("predicted_canceled") / F.col("records"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomcast.functions.columns import utc_hour
 from roomcast.operators.model import predicted_class
 from roomcast.operators.requests import conform_records, explode_records, record_string, with_envelope
 from roomcast.sources.schemas import KEY, REQUEST_LOG
@@ -46,7 +47,7 @@ def start_hourly_counts(spark: SparkSession, logs: dict[str, str], tables: Versi
         stream = stream.unionByName(s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("endpoint", F.date_trunc("hour", "received_at").alias("hour"), "request_id").agg(
+        partial = batch.groupBy("endpoint", utc_hour("received_at").alias("hour"), "request_id").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status_code") >= 400).alias("errors")
         )
 

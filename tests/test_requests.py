@@ -8,7 +8,10 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from roomcast.functions.columns import utc_day, utc_hour
+from roomcast.operators.requests import with_envelope
 from roomcast.plans import requests as R
 from tests.compare import assert_same_columns, assert_same_rows
 from tests.conftest import duck_for
@@ -125,3 +128,22 @@ def test_numeric_shift_matches_brute_force(spark, odd_dir):
             assert abs(row[f"{prefix}_missing_share"] - col.isna().mean()) < 1e-9
             assert abs(row[f"{prefix}_mean"] - col.mean()) < 1e-9
             assert abs(row[f"{prefix}_std"] - col.std(ddof=0)) < 1e-9
+
+
+def test_body_with_trailing_text_is_not_valid(spark):
+    good = '{"dataframe_records": [{"Booking_ID": "INN1"}]}'    # made-up requests
+    bodies = [good, f"  {good}\n", good + " trailing", good + good, good + "}", good + "]", good[:-1], "[]", None]
+    rows = with_envelope(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")).collect()
+    assert [r["i"] for r in rows if r["valid"]] == [0, 1]
+
+
+def test_days_and_hours_are_utc_in_any_session_zone(spark):
+    df = spark.sql("SELECT timestamp_micros(1704069000000000) t")    # 2024-01-01 00:30 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            day, hour = df.select(utc_day("t").cast("string"), F.unix_seconds(utc_hour("t"))).first()
+            assert (day, hour) == ("2024-01-01", 1704067200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
