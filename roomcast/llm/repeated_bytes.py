@@ -24,7 +24,7 @@ from roomcast.llm.common import broadcast_if_small, mix, read_input, run_hashes,
 LENGTH = 400                      # bytes of a string that counts as repeated
 PERIOD, STEP = 288, 24            # of the difference cover; STEP is about the root of twice the period
 CHUNK = 4 << 20                   # bytes hashed at a time
-BUCKET_BYTES = 24 << 20           # bytes of text per bucket
+BUCKET_BYTES = 8 << 20            # bytes of text per bucket
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 ENTRIES = "bucket int, keys binary, docs binary, places binary, known_docs binary, known_places binary"
 PLACES = "id long, places binary"
@@ -35,6 +35,18 @@ def difference_cover(period: int = PERIOD, step: int = STEP) -> np.ndarray:
     return np.union1d(np.arange(step // 2 + 1), np.arange(0, period, step))
 
 
+def packed(places: np.ndarray) -> bytes:
+    """Places as differences, byte by byte of equal weight, so that their many zero bytes compress."""
+    steps = np.diff(places.astype("<u4"), prepend=np.uint32(0)).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: list[bytes]) -> np.ndarray:
+    """The places of several packed strings."""
+    steps = [np.frombuffer(d, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for d in data]
+    return np.concatenate([np.cumsum(x, dtype=np.uint32) for x in steps] or [np.array([], dtype=np.uint32)])
+
+
 def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes], pd.DataFrame]]:
     """Documents in groups of about CHUNK bytes: their ids, bytes and rows."""
     data = [(t or "").encode() for t in batch["text"]]
@@ -77,8 +89,8 @@ def _entries(select: Callable[[int, object], np.ndarray], length: int, buckets:
                     at = by_bucket[ends[b]:ends[b + 1]]
                     if len(at):
                         s, k = at[sent[at]], at[known[at]]
-                        out.append((b, hashed[s].astype(key).tobytes(), docs[s].tobytes(), places[s].astype("<u4").tobytes(),
-                                    docs[k].tobytes(), places[k].astype("<u4").tobytes()))
+                        out.append((b, hashed[s].astype(key).tobytes(), docs[s].tobytes(), packed(places[s]),
+                                    docs[k].tobytes(), packed(places[k])))
                 yield pd.DataFrame(out, columns=["bucket", "keys", "docs", "places", "known_docs", "known_places"])
     return run
 
@@ -87,15 +99,15 @@ def _shared(key: type):
     """Sort one bucket; report the places of every key that occurs more than once, a row per document."""
     def run(bucket: pd.DataFrame) -> pd.DataFrame:
         joined = lambda c, kind: np.frombuffer(b"".join(bucket[c]), dtype=kind)
-        keys, docs, places = joined("keys", key), joined("docs", np.int64), joined("places", "<u4")
+        keys, docs, places = joined("keys", key), joined("docs", np.int64), unpacked(bucket["places"])
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         found = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
         docs = np.r_[docs[found], joined("known_docs", np.int64)]
-        places = np.r_[places[found], joined("known_places", "<u4")]
-        order = np.argsort(docs, kind="stable")
+        places = np.r_[places[found], unpacked(bucket["known_places"])]
+        order = np.lexsort((places, docs))
         ids, starts = np.unique(docs[order], return_index=True)
-        return pd.DataFrame({"id": ids, "places": [p.astype("<u4").tobytes() for p in np.split(places[order], starts[1:])][:len(ids)]})
+        return pd.DataFrame({"id": ids, "places": [packed(p) for p in np.split(places[order], starts[1:])][:len(ids)]})
     return run
 
 
@@ -109,7 +121,7 @@ def _covered_places(n: int, _: object) -> np.ndarray:
 
 
 def _marked(n: int, marks: object) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(marks), dtype="<u4")).astype(np.int64) if marks is not None else np.array([], np.int64)
+    return np.unique(unpacked(marks)).astype(np.int64) if marks is not None else np.array([], np.int64)
 
 
 def _candidates(n: int, marks: object) -> np.ndarray:
