@@ -7,6 +7,10 @@ occurs in training is one more edge of its lattice, from end to end, with its di
 frequency; the discount is what the pieces share.  Piece scores start from the order of
 the vocabulary and are re-estimated from the counts of all training words.  Words are
 counted and scored once each, not once per occurrence.
+
+Documents of different kinds, such as languages, use different words.  Each kind has its own
+word frequencies, which fall back on those of all documents, and a document's probability
+is the sum over the kinds it may be of; the label of a document is not used to score it.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from roomcast.llm.common import id_remainder, read_input, staged
 START = "▁"           # marks the first piece of a word
 PASSES = 2                 # re-estimations of the piece scores
 FREQUENT = 200_000         # words this frequent on average or more are looked up in memory; there are no more than that
+KINDS = 8                  # most common kinds with frequencies of their own; all further ones share another
 PRIME = np.uint64(0x100000001B3)
 
 
@@ -113,32 +118,61 @@ def vocabulary(model_file: str) -> list[str]:
     return [p for p in pieces if p == p.translate({c: c + 32 for c in range(65, 91)})]
 
 
-def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words of each batch with their number in training documents."""
-    for batch in batches:
-        seen: Counter = Counter()
-        for text in batch["text"][batch["trains"]]:
-            seen.update(tokens_of(text))
-        others = {w for text in batch["text"][~batch["trains"]] for w in tokens_of(text)} - seen.keys()
-        yield pd.DataFrame({"word": [*seen, *others], "n": [*seen.values(), *[0] * len(others)]})
+def discounting(words: int, kinds: int, once: int, twice: int) -> tuple[float, float]:
+    """The leaving-one-out discount of word counts, and the share of all words that it sets free."""
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    return discount, discount * kinds / words if words else 1.0
+
+
+def log_whole(counts: np.ndarray, discount: float, words: int) -> np.ndarray:
+    """Natural log of the discounted frequency of whole words; minus infinity for unseen ones."""
+    with np.errstate(divide="ignore"):
+        return np.log(np.maximum(counts - discount, 0) / max(words, 1))
 
 
-def score_documents(docs: DataFrame, trains: str, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, trains: str, model_file: str, id_col: str = "doc_id", text_col: str = "text",
+                    kind_col: str | None = None) -> DataFrame:
     """One row per document: ``<id_col>, n_tokens, n_known, train_tokens, base_score, score``.
 
     Learns from the documents that satisfy the SQL condition ``trains`` and scores all, whole.  ``score`` is the log10
     probability of the document under the subword lattice, ``base_score`` under smoothed word frequencies; both count the
-    end of the document.  A null text counts as empty: its only token is the end.  Ids must be unique and not null.
+    end of the document.  ``kind_col`` names a label of training documents that tells kinds of text apart; a null label is
+    a kind of its own.  A null text counts as empty: its only token is the end.  Ids must be unique and not null.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(trains), F.lit(False)).alias("trains"))
-    counted = staged(texts.mapInPandas(_count_batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "likelihood")
+    kind = F.coalesce(F.col(kind_col).cast("string"), F.lit("")) if kind_col else F.lit("")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), kind.alias("kind"),
+                        F.coalesce(F.expr(trains), F.lit(False)).alias("trains"))
     n_docs = texts.agg(F.count_if("trains")).first()[0]
-    words, kinds, once, twice = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), *[
-        F.count_if(F.expr(c)) for c in ("n > 0", "n = 1", "n = 2")]).first()
+    common = texts.where("trains").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS).collect()
+    place = {r["kind"]: i for i, r in enumerate(common)}
+    sizes = [r["count"] for r in common] + [n_docs - sum(r["count"] for r in common)]
+    if not sizes[-1] and common:
+        sizes.pop()
+    per_kind = [f"n{i}" for i in range(len(sizes))]
+
+    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Words of each batch with their number in the training documents of each kind."""
+        for batch in batches:
+            seen: list[Counter] = [Counter() for _ in sizes]
+            words: set[bytes] = set()
+            for text, kind, trains in zip(batch["text"], batch["kind"], batch["trains"]):
+                tokens = tokens_of(text)
+                if trains:
+                    seen[place.get(kind, len(sizes) - 1)].update(tokens)
+                else:
+                    words.update(tokens)
+            words = list(words.union(*seen))
+            yield pd.DataFrame({"word": words} | {c: [s[w] for w in words] for c, s in zip(per_kind, seen)})
+
+    counted = texts.mapInPandas(count_words, "word binary, " + ", ".join(f"{c} long" for c in per_kind))
+    counted = counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in per_kind])
+    counted = staged(counted.withColumn("n", sum(F.col(c) for c in per_kind)), "likelihood")
+    numbers = counted.agg(*[f for c in ["n", *per_kind] for f in (
+        F.coalesce(F.sum(c), F.lit(0)), *[F.count_if(F.col(c) > 0), F.count_if(F.col(c) == 1), F.count_if(F.col(c) == 2)])]).first()
+    (words, kinds, once, twice), *of_kind = [numbers[i:i + 4] for i in range(0, len(numbers), 4)]
     total, distinct = words + n_docs, kinds + bool(n_docs)
-    discount = once / (once + 2 * twice) if once and twice else 0.5    # the leaving-one-out estimate
-    shared_mass = discount * kinds / words if words else 1.0
+    discount, freed = discounting(words, kinds, once, twice)
     smoothed = lambda c: np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
 
     lattice = PieceLattice(vocabulary(model_file))
@@ -154,59 +188,64 @@ def score_documents(docs: DataFrame, trains: str, model_file: str, id_col: str =
             yield pd.DataFrame({"piece": np.arange(len(used)), "used": used})
 
         used = np.full(len(lattice.pieces) + 1, 0.01)
-        for r in counted.where("n > 0").mapInPandas(expected, "piece int, used double").groupBy("piece").agg(F.sum("used")).collect():
-            used[r[0]] += r[1]                                # one row per vocabulary piece
+        seen = counted.where("n > 0").select("word", "n").mapInPandas(expected, "piece int, used double")
+        for r in seen.groupBy("piece").agg(F.sum("used")).collect():      # one row per vocabulary piece
+            used[r[0]] += r[1]
         lattice = PieceLattice(lattice.pieces, PieceLattice.normalised(used))
     shared = spark.sparkContext.broadcast(lattice)
+    scores = [f"score{i}" for i in range(len(sizes))]
 
     def score_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pieces = shared.value.likelihoods([w.decode("utf-8", "replace") for w in batch["word"]])[0] + np.log(shared_mass)
-            with np.errstate(divide="ignore"):
-                whole = np.log(np.maximum(batch["n"].to_numpy() - discount, 0) / max(words, 1))
-            yield pd.DataFrame({"word": batch["word"], "known": batch["n"] > 0, "base": smoothed(batch["n"]),
-                                "lattice": np.logaddexp(pieces, whole) / np.log(10) + np.log10(1 - 10 ** end), "often": batch["n"] * FREQUENT >= total})
-
-    scored = staged(counted.mapInPandas(score_words, "word binary, known boolean, base double, lattice double, often boolean"), "likelihood")
-    frequent = spark.sparkContext.broadcast({                 # at most FREQUENT words by their definition
-        bytes(r["word"]): (r["base"], r["lattice"]) for r in scored.where("often").collect()})
+            pieces = shared.value.likelihoods([w.decode("utf-8", "replace") for w in batch["word"]])[0]
+            overall = np.logaddexp(pieces + np.log(freed), log_whole(batch["n"].to_numpy(), discount, words))
+            out = {"word": batch["word"], "often": batch["n"] * FREQUENT >= total, "known": batch["n"] > 0, "base": smoothed(batch["n"])}
+            for name, c, (n, *rest) in zip(scores, per_kind, of_kind):
+                less, rest_share = discounting(n, *rest)
+                own = np.logaddexp(overall + np.log(rest_share), log_whole(batch[c].to_numpy(), less, n))
+                out[name] = own / np.log(10) + np.log10(1 - 10 ** end)
+            yield pd.DataFrame(out)
+
+    scored = staged(counted.mapInPandas(score_words, "word binary, often boolean, known boolean, base double, " + ", ".join(
+        f"{s} double" for s in scores)), "likelihood")
+    often = scored.where("often").select("word", "known", "base", *scores).toPandas()    # at most FREQUENT words by their definition
+    frequent = spark.sparkContext.broadcast(
+        ({bytes(w): i for i, w in enumerate(often["word"])}, often.drop(columns="word").to_numpy(dtype=float)))
 
     def score_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row per document with the sums over frequent words, and one for each of its other words."""
-        table = frequent.value
+        rows_of, values = frequent.value
         for batch in batches:
-            ids, words, times, known, base, score = [], [], [], [], [], []
+            ids, words, times, sums = [], [], [], []
             for doc, text in zip(batch["id"], batch["text"]):
                 seen = Counter(tokens_of(text))
-                found = [(n, *table[w]) for w, n in seen.items() if w in table]
-                rare = [w for w in seen if w not in table]
+                at = np.fromiter((rows_of.get(w, -1) for w in seen), dtype=np.int64, count=len(seen))
+                n = np.fromiter(seen.values(), dtype=np.int64, count=len(seen))
+                rare = [w for w, i in zip(seen, at.tolist()) if i < 0]
                 ids += [doc] * (len(rare) + 1)
                 words += [None, *rare]
-                times += [sum(seen.values()) + 1, *[seen[w] for w in rare]]
-                known.append(sum(n for n, *_ in found) + bool(n_docs))
-                base.append(sum(n * b for n, b, _ in found) + smoothed(n_docs))
-                score.append(sum(n * s for n, _, s in found) + end)
-                known += [0] * len(rare)
-                base += [0.0] * len(rare)
-                score += [0.0] * len(rare)
-            yield pd.DataFrame({"id": ids, "word": words, "times": times, "known": known, "base": base, "score": score})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    parts = texts.select("id", "text").mapInPandas(
-        score_frequent, f"id {kind}, word binary, times long, known long, base double, score double")
-    joined = parts.join(scored.where("NOT often").select("word", F.col("known").alias("w_known"), F.col("base").alias("w_base"), "lattice"),
-                        "word", "left")
+                times += [int(n.sum()) + 1, *n[at < 0].tolist()]
+                sums += [n[at >= 0] @ values[at[at >= 0]], *[None] * len(rare)]
+            yield pd.DataFrame({"id": ids, "word": words, "times": times, "sums": sums})
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    parts = texts.select("id", "text").mapInPandas(score_frequent, f"id {id_type}, word binary, times long, sums array<double>")
+    values = ["known", "base", *scores]
+    joined = parts.join(scored.where("NOT often").drop("often"), "word", "left")
     rare = F.col("word").isNotNull()
-    plus = lambda c, value: F.sum(F.when(rare, F.col("times") * value).otherwise(F.col(c)))
-    return joined.groupBy(F.col("id").alias(id_col)).agg(
-        F.sum(F.when(~rare, F.col("times"))).alias("n_tokens"), plus("known", F.col("w_known").cast("long")).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"), plus("base", F.col("w_base")).alias("base_score"),
-        plus("score", F.col("lattice")).alias("score"))
+    summed = joined.groupBy("id").agg(F.sum(F.when(~rare, F.col("times"))).alias("n_tokens"), *[
+        F.sum(F.when(rare, F.col("times") * F.col(v).cast("double")).otherwise(F.col("sums")[i])).alias(v) for i, v in enumerate(values)])
+    joint = [F.col(s) + float(np.log10((n + 0.5) / (n_docs + 0.5 * len(sizes)))) for s, n in zip(scores, sizes)]
+    best = F.array_max(F.array(*joint))
+    return summed.select(
+        F.col("id").alias(id_col), "n_tokens", (F.col("known") + int(bool(n_docs))).cast("long").alias("n_known"),
+        F.lit(int(total)).cast("long").alias("train_tokens"), (F.col("base") + float(smoothed(n_docs))).alias("base_score"),
+        (best + F.log10(sum(F.pow(F.lit(10.0), j - best) for j in joint)) + float(end)).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """How probable is each document, judged by the four fifths of documents outside the held-out fold?"""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_input(spark, data_dir, "documents").withColumn("held_out", id_remainder("doc_id", 5) == 1)
-    scores = score_documents(docs, "NOT held_out", model_file)
+    scores = score_documents(docs, "NOT held_out", model_file, kind_col="lang")
     return scores.withColumn("held_out", id_remainder("doc_id", 5) == 1)

@@ -229,6 +229,18 @@ def test_document_likelihoods(spark):
         assert -math.inf < got[i]["score"] < 0
 
 
+def test_kinds_of_text_raise_held_out_likelihoods(spark):
+    sounds = {"a": "ka lo mi ne", "b": "ru ta vo si", None: "zu pe gi do"}
+    texts = [prose(i, 80, [*sounds.values()][i % 3]) for i in range(60)]
+    docs = frame(spark, texts, {i: [*sounds][i % 3] for i in range(60)})
+    score = lambda kind: {r["doc_id"]: r["score"] for r in subword_likelihood.score_documents(
+        docs, "doc_id % 5 != 1", tokenizer("piece_bpe_32k.model"), kind_col=kind).collect()}
+    plain, by_kind = score(None), score("lang")
+    assert all(by_kind[i] > plain[i] for i in range(1, 60, 5))
+    empty = subword_likelihood.score_documents(docs.limit(0), "true", tokenizer("piece_bpe_32k.model"), kind_col="lang")
+    assert empty.count() == 0
+
+
 def test_warc_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "<p>one</p>\r\n\r\nWARC/1.1 no record"), (2, "http://b/\r\nX: y", "same é"), (3, None, "same é"), (4, "u", None), (5, "u", "")]
     path = f"file://{tmp_path}/archives"
