@@ -20,6 +20,8 @@ from roomcast.operators.keys import require_primary_key
 from roomcast.sources.schemas import KEY
 from roomcast.sources.tables import read_path, replace_table
 
+HOT_KEYS = 1000    # most requested keys whose answers are broadcast
+
 
 @dataclass(frozen=True)
 class FeatureLookup:
@@ -103,9 +105,21 @@ def apply_spec(spark: SparkSession, df: DataFrame, spec: FeatureSpec, label: str
 
 
 def feature_spec_lookup(keys: DataFrame, table: DataFrame, key: str, features: list[str]) -> DataFrame:
-    """Resolve a named feature list for a table of keys; the spec is checked before any job runs."""
+    """Resolve a named feature list for a table of keys; the spec is checked before any job runs.
+
+    A few keys can hold most requests.  The most requested ones, ``HOT_KEYS`` at most, are answered by a broadcast
+    join; their rows and those without a key then match nothing in the join by key and are spread over its tasks.
+    """
     require_columns(table, [key, *features], "feature spec")
-    return keys.join(table.select(key, *features), key, "left")
+    served = table.select(key, F.struct(*features).alias("_served"))
+    asked = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = asked.orderBy(F.desc("_n"), key).limit(HOT_KEYS).join(served, key, "left").select(
+        key, F.col("_served").alias("_hot"), F.lit(True).alias("_is_hot"))
+    first = keys.join(F.broadcast(hot), key, "left").withColumn("_open", F.when(F.col("_is_hot").isNull(), F.col(key)))
+    first = first.withColumn("_spread", F.when(F.col("_open").isNull(), F.xxhash64(*keys.columns)).otherwise(F.xxhash64("_open")))
+    others = served.select(F.col(key).alias("_open"), F.xxhash64(key).alias("_spread"), "_served")
+    found = F.coalesce(F.col("_hot"), F.col("_served"))
+    return first.join(others, ["_open", "_spread"], "left").select(*keys.columns, *[found[f].alias(f) for f in features])
 
 
 def keyed_changes(old: DataFrame, new: DataFrame, key: str, value_cols: list[str], change_col: str = "_change_type") -> DataFrame:

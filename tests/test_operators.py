@@ -4,6 +4,7 @@ small rows built here (including a key that holds most of the rows)."""
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,26 @@ def test_change_state_ignores_replays_and_arrival_order(spark):
     assert got == [("a", 5), ("c", 7)]
     shuffled = df.orderBy(F.rand(3)).repartition(4)
     assert sorted(tuple(r) for r in table_state(shuffled, "k", ["v"]).collect()) == got
+
+
+def test_lookups_of_one_hot_key_are_spread_over_tasks(spark):
+    from roomcast.operators.features import feature_spec_lookup
+
+    keys = spark.range(20_000).select("id", F.expr(
+        "CASE WHEN id % 10 < 6 THEN 'hot' WHEN id % 10 = 6 THEN 'missing' WHEN id % 10 > 7 THEN concat('k', id % 5000) END").alias("k"))
+    table = spark.range(5000).select(F.concat(F.lit("k"), "id").alias("k"), F.col("id").alias("f")).union(
+        spark.createDataFrame([("hot", -1), (None, -2)], "k string, f long"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = feature_spec_lookup(keys, table, "k", ["f"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected = lambda k: -1 if k == "hot" else None if k in (None, "missing") else int(k[1:])
+    assert sorted(r["id"] for r in rows) == list(range(20_000))
+    assert all(r["f"] == expected(r["k"]) for r in rows)
+    per_task = Counter(r["task"] for r in rows)
+    assert len(per_task) > 1 and max(per_task.values()) < 1.5 * len(rows) / len(per_task)
