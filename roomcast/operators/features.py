@@ -3,7 +3,8 @@ made of lookups and feature functions, and row-level changes between two states.
 
 Lookups are left equi-joins on the key; the join strategy is left to the
 optimizer (adaptive execution broadcasts a side only when it is measured small),
-because a feature table grows with the data.
+because a feature table grows with the data.  Only the answers to a fixed number of
+most requested keys are always broadcast.
 """
 
 from __future__ import annotations
