@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.functions.columns import records_to_json, stamp_load_time
+from roomcast.functions.columns import cast_columns, records_to_json, stamp_load_time
 from roomcast.functions.feature_functions import STAY_LENGTH, FeatureFunction
 from roomcast.operators.cleaning import clean_bookings, current_loads
 from roomcast.operators.features import (
@@ -35,7 +35,7 @@ from roomcast.operators.preprocess import (
 from roomcast.operators.split import find_split_cut, sample_with_replacement, split_label
 from roomcast.session import new_run_dir
 from roomcast.sources.schemas import BOOKINGS, BOOKING_COLUMNS, KEY, REQUEST_COLUMNS
-from roomcast.sources.tables import append_table, max_value, path_exists, read_path, read_table
+from roomcast.sources.tables import append_table, dataset_as_of, max_value, path_exists, read_path, read_table
 
 FEATURE_CASTS = {"no_of_previous_cancellations": "int", "avg_price_per_room": "float"}
 LOOKED_UP = list(FEATURE_CASTS)
@@ -254,9 +254,7 @@ def engineered_spec(feature_table_path: str) -> FeatureSpec:
 
 def training_base(rows: DataFrame) -> DataFrame:
     """Load rows without the looked-up features, night counts as int."""
-    return rows.drop(*LOOKED_UP).withColumns(
-        {"no_of_weekend_nights": F.col("no_of_weekend_nights").cast("int"), "no_of_week_nights": F.col("no_of_week_nights").cast("int")}
-    )
+    return cast_columns(rows.drop(*LOOKED_UP), {"no_of_weekend_nights": "int", "no_of_week_nights": "int"})
 
 
 def build_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -271,7 +269,7 @@ def build_training_set(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- load history
 def reload_training_version(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """Training rows exactly as they stood at a dataset version (later loads are pruned)."""
-    return loads(spark, data_dir).where((F.col("split") == "train") & (F.col("batch_id") <= version))
+    return dataset_as_of(loads(spark, data_dir), version).where(F.col("split") == "train")
 
 
 def load_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

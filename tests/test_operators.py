@@ -6,8 +6,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from roomcast.functions import columns
+from roomcast.operators import features
+from roomcast.sources.tables import read_properties
+
 
 def test_dense_row_numbers_are_a_permutation(spark):
     from roomcast.operators.split import dense_row_numbers
@@ -56,8 +61,6 @@ def test_change_state_ignores_replays_and_arrival_order(spark):
 
 
 def test_lookups_of_one_hot_key_are_spread_over_tasks(spark):
-    from roomcast.operators.features import feature_spec_lookup
-
     keys = spark.range(20_000).select("id", F.expr(
         "CASE WHEN id % 10 < 6 THEN 'hot' WHEN id % 10 = 6 THEN 'missing' WHEN id % 10 > 7 THEN concat('k', id % 5000) END").alias("k"))
     table = spark.range(5000).select(F.concat(F.lit("k"), "id").alias("k"), F.col("id").alias("f")).union(
@@ -67,7 +70,7 @@ def test_lookups_of_one_hot_key_are_spread_over_tasks(spark):
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        rows = feature_spec_lookup(keys, table, "k", ["f"]).withColumn("task", F.spark_partition_id()).collect()
+        rows = features.feature_spec_lookup(keys, table, "k", ["f"]).withColumn("task", F.spark_partition_id()).collect()
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
@@ -76,3 +79,22 @@ def test_lookups_of_one_hot_key_are_spread_over_tasks(spark):
     assert all(r["f"] == expected(r["k"]) for r in rows)
     per_task = Counter(r["task"] for r in rows)
     assert len(per_task) > 1 and max(per_task.values()) < 1.5 * len(rows) / len(per_task)
+
+
+def test_projections_check_names_and_keep_the_key(spark):
+    df = spark.createDataFrame([("a", 1, "Canceled")], "Booking_ID string, n int, booking_status string")
+    assert columns.select_columns(df, ["n", "Booking_ID"]).columns == ["n", "Booking_ID"]
+    assert columns.drop_columns(df, ["n"]).columns == ["Booking_ID", "booking_status"]
+    for project in (columns.select_columns, columns.drop_columns):
+        with pytest.raises(ValueError, match="missing"):
+            project(df, ["missing"])
+    inputs, target = columns.feature_label_split(df)
+    assert inputs.columns == ["Booking_ID", "n"] and target.columns == ["Booking_ID", "booking_status"]
+    assert inputs.join(target, "Booking_ID").collect() == df.collect()
+
+
+def test_feature_table_properties_are_read_back(spark, tmp_path):
+    path = f"file://{tmp_path}/features"
+    features.write_feature_table(spark.createDataFrame([("a", 1)], "k string, f int"), path, "k", "made up for the test")
+    assert read_properties(spark, path)["primary_key"] == "k"
+    assert read_properties(spark, path + "-absent") == {}
