@@ -10,7 +10,6 @@ alignment of their words, and verified links are joined into classes.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm.common import WordHashes, mix, read_input, staged
+from roomcast.llm.common import WordHashes, mix, read_input, run_hashes, staged
 from roomcast.llm.components import connected_components
 
 RUN = 5            # words per run
 SKETCHES = 20      # independent sketches per document
 KEPT = 4           # runs kept per sketch
 SIMILARITY = 0.8   # least share of words that align
-ELECTIONS = 3      # leaders tried per bucket
+MORE_LEADERS = 4   # growth of the number of leaders per bucket from one election to the next
 
 
 def order_sketches(words: np.ndarray, run: int = RUN, sketches: int = SKETCHES, kept: int = KEPT) -> np.ndarray:
@@ -63,7 +62,7 @@ def order_sketches(words: np.ndarray, run: int = RUN, sketches: int = SKETCHES,
 def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
     """Word edit distance of two sequences, or None if it exceeds ``limit``.
 
-    Follows the furthest reach on each diagonal within the band, so near copies cost little.
+    Follows the furthest reach on all diagonals of the band at once, so near copies cost little.
     """
     n, m = len(a), len(b)
     if abs(n - m) > limit:
@@ -72,24 +71,36 @@ def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
     shared = np.minimum(np.bincount(na[:n], minlength=n + m), np.bincount(na[n:], minlength=n + m)).sum()
     if max(n, m) - shared > limit:
         return None
-    misses: dict[int, list[int]] = {}
-
-    def slide(k: int, i: int) -> int:
-        if k not in misses:
-            lo, hi = max(0, -k), min(n, m - k)
-            misses[k] = [*(np.flatnonzero(a[lo:hi] != b[lo + k:hi + k]) + lo).tolist(), hi]
-        return misses[k][bisect_left(misses[k], i)]
-
-    reach = {0: slide(0, 0)}
+    na = na.astype(np.uint64) + np.uint64(3)
+
+    def strides(words: np.ndarray, end: int) -> Iterator[np.ndarray]:
+        """The runs of 16 words from each place on, then the single words; ``end`` matches nothing."""
+        for length in (16, 1):
+            at = np.arange(max(0, len(words) - length + 1))
+            runs = run_hashes(words, at, at + length) if length > 1 else words
+            yield np.r_[runs, np.full(len(words) + 1 - len(runs), end, dtype=np.uint64)]
+
+    compared = list(zip((16, 1), strides(na[:n], 1), strides(na[n:], 2)))
+    # Diagonals that a path within the limit can touch, and one more on either side.
+    k = np.arange(-((limit - m + n) // 2) - 1, (limit + m - n) // 2 + 2)
+    middle = -int(k[0])
+
+    def slide(i: np.ndarray, k: np.ndarray) -> np.ndarray:
+        for length, x, y in compared:
+            going = np.flatnonzero(i >= 0)
+            while len(going):
+                going = going[x[i[going]] == y[i[going] + k[going]]]
+                i[going] += length
+        return i
+
+    reach = np.full(len(k), -n - m - 2)
+    reach[middle] = slide(np.array([0]), np.array([0]))[0]
     for d in range(limit + 1):
-        if reach.get(m - n) == n:
+        if reach[middle + m - n] == n:
             return d
-        further = {}
-        for k in range(max(-d - 1, -n, m - n - limit), min(d + 1, m, m - n + limit) + 1):
-            i = max(reach.get(k - 1, -9), reach.get(k, -9) + 1, reach.get(k + 1, -9) + 1)
-            if i >= max(0, -k):
-                further[k] = slide(k, min(i, n, m - k))
-        reach = further
+        lo, hi = max(1, middle - d - 1), min(len(k) - 1, middle + d + 2)
+        i = np.maximum(reach[lo - 1:hi - 1], np.maximum(reach[lo:hi], reach[lo + 1:hi + 1]) + 1)
+        reach[lo:hi] = slide(np.minimum(i, np.minimum(n, m - k[lo:hi])), k[lo:hi])
     return None
 
 
@@ -128,8 +139,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Texts with equal words form one class at once, whatever their number, and only one of
     them takes part in the search.  In each sketch bucket the members are compared with one
-    leader; those that do not match it elect a new leader, up to three times.  No step lists
-    all pairs of a bucket.
+    leader; those that do not match it go on to further elections, with more leaders each time,
+    until every member has matched or led.
 
     A text that is null or has no word is a class of its own.  Rows with the same id count as
     one document; rows with a null id are left out.  An empty table gives an empty result.
@@ -143,24 +154,30 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         sketched.groupBy("same").agg(F.min(F.struct("id", "sketch")).alias("one"))
         .select("same", F.col("one.id").alias("id"), F.col("one.sketch").alias("sketch")), "near-duplicates")
     active = distinct.select("id", F.posexplode("sketch").alias("part", "value"))
-    links, bodies = None, None
-    for _ in range(ELECTIONS):
-        leaders = active.groupBy("part", "value").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        leaders = staged(leaders.drop("n"), "near-duplicates")    # a stored side lets Spark split a large bucket
+    links, slots = None, 1
+    while True:
+        slot = F.pmod(F.xxhash64("id"), F.lit(slots))
+        leaders = active.groupBy("part", "value", slot).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+        leaders = leaders.where((F.col("n") > 1) | F.lit(slots > 1)).select("part", "value", "leader")
+        leaders = staged(leaders, "near-duplicates")    # a stored side lets Spark split a large bucket
         met = staged(active.join(leaders, ["part", "value"]).where("id != leader"), "near-duplicates")
-        if bodies is None:                 # texts of the documents that share any bucket
+        if links is None:                  # texts of the documents that share any bucket
             wanted = met.select("id").union(met.select("leader")).distinct()
             bodies = staged(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "near-duplicates")
-        pairs = met.select("leader", "id").distinct()
+        pairs = met.select(F.greatest("leader", "id").alias("id"), F.least("leader", "id").alias("leader")).distinct()
         pairs = pairs.join(bodies.select(F.col("id").alias("leader"), F.col("text").alias("text_b")), "leader")
         pairs = pairs.join(bodies.withColumnRenamed("text", "text_a"), "id")
         scored = staged(pairs.mapInPandas(_align_batches, "leader long, id long, similarity double"), "near-duplicates")
         found = scored.where(F.col("similarity") >= SIMILARITY)
         links = found if links is None else links.unionByName(found)
-        failed = scored.where(F.col("similarity") < SIMILARITY)
-        if failed.isEmpty():
+        linked = found.select("id", "leader").union(found.select("leader", "id"))
+        settled = met.join(linked, ["id", "leader"], "left_semi").select("id", "part", "value").union(
+            leaders.select("leader", "part", "value"))
+        active = staged(met.select("id", "part", "value").distinct().join(settled, ["id", "part", "value"], "left_anti"),
+                        "near-duplicates")
+        if active.isEmpty():
             break
-        active = met.join(failed, ["leader", "id"], "left_semi").select("id", "part", "value")
+        slots *= MORE_LEADERS
     component = connected_components(links, "leader", "id")
     merged = distinct.join(component, distinct["id"] == component["node"], "left").select(
         "same", F.coalesce("component", "id").alias("class_id"))

@@ -50,10 +50,23 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_that_share_a_passage_with_many_others(spark):
+    shared = " ".join(f"common{i}" for i in range(200))
+    texts = []
+    for group in range(12):
+        own = [f"own{group}x{i}" for i in range(90)]
+        texts += [f"{shared} {' '.join(own)}", f"{shared} {' '.join(own[:40] + own[43:])}"]
+    got = {r[0]: r[1] for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(24)}
+
+
 def test_banded_distance_is_edit_distance():
     r = random.Random(5)
-    for _ in range(200):
+    for case in range(200):
         a, b = ([r.randrange(4) for _ in range(r.randrange(12))] for _ in "ab")
+        if case % 2:
+            shared = [r.randrange(4) for _ in range(40)]
+            a, b = shared + a + shared, shared + b + shared
         d = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
             d, old = [i], d
