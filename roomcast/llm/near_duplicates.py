@@ -24,7 +24,7 @@ RUN = 5            # words per run
 SKETCHES = 20      # independent sketches per document
 KEPT = 4           # runs kept per sketch
 SIMILARITY = 0.8   # least share of words that align
-MORE_LEADERS = 4   # growth of the number of leaders per bucket from one election to the next
+MORE_LEADERS = 2   # growth of the number of leaders per bucket from one election to the next
 
 
 def order_sketches(words: np.ndarray, run: int = RUN, sketches: int = SKETCHES, kept: int = KEPT) -> np.ndarray:
