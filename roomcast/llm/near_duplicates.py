@@ -24,7 +24,20 @@ RUN = 5            # words per run
 SKETCHES = 20      # independent sketches per document
 KEPT = 4           # runs kept per sketch
 SIMILARITY = 0.8   # least share of words that align
-MORE_LEADERS = 2   # growth of the number of leaders per bucket from one election to the next
+OUTLINE = 2048     # bits of a document's outline
+BLOCK = 1000       # members of a bucket that are compared with as many others in one go
+MORE_PAIRS = 16    # growth of the number of pairs per two classes from one comparison to the next
+
+
+def with_occurrence(values: np.ndarray) -> np.ndarray:
+    """Hashes of the values, each labelled with how often it occurred before."""
+    n = len(values)
+    order = np.argsort(values, kind="stable")
+    first = np.r_[True, values[order][1:] != values[order][:-1]]
+    starts = np.flatnonzero(first)
+    occurrence = np.empty(n, dtype=np.uint64)
+    occurrence[order] = np.arange(n) - np.repeat(starts, np.diff(np.r_[starts, n]))
+    return mix(values + occurrence * np.uint64(0x9E3779B97F4A7C15))
 
 
 def order_sketches(words: np.ndarray, run: int = RUN, sketches: int = SKETCHES, kept: int = KEPT) -> np.ndarray:
@@ -37,12 +50,7 @@ def order_sketches(words: np.ndarray, run: int = RUN, sketches: int = SKETCHES,
     runs = np.zeros(n, dtype=np.uint64)
     for t in range(min(run, len(words))):
         runs = mix(runs + words[t:t + n] + np.uint64(t + 1))
-    order = np.argsort(runs, kind="stable")
-    first = np.r_[True, runs[order][1:] != runs[order][:-1]]
-    starts = np.flatnonzero(first)
-    occurrence = np.empty(n, dtype=np.uint64)
-    occurrence[order] = np.arange(n) - np.repeat(starts, np.diff(np.r_[starts, n]))
-    labelled = mix(runs + occurrence * np.uint64(0x9E3779B97F4A7C15))
+    labelled = with_occurrence(runs)
     seeds = mix(np.arange(1, sketches + 1, dtype=np.uint64))
     out = []
     step = max(1, 2_000_000 // n)          # bounds memory on very long texts
@@ -134,13 +142,71 @@ def _align_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"leader": batch["leader"], "id": batch["id"], "similarity": score})
 
 
+def outline(words: np.ndarray) -> bytes:
+    """A bitmap of the words and their occurrence numbers; one edited word clears at most one bit and sets at most one."""
+    bits = np.zeros(OUTLINE, dtype=bool)
+    bits[with_occurrence(words) % np.uint64(OUTLINE)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _outline_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes = WordHashes()
+    for batch in batches:
+        words = [hashes.of(t) for t in batch["text"]]
+        yield pd.DataFrame({"id": batch["id"], "n_words": [len(w) for w in words], "outline": [outline(w) for w in words]})
+
+
+def _possible_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of members in different classes that may match, with the least number of edits between them."""
+    for batch in batches:
+        found = [(np.zeros(0, dtype=np.int64),) * 3]
+        for columns in zip(*(batch[c] for c in ("id", "class_id", "n_words", "block", "outline"))):
+            order = np.argsort(columns[1], kind="stable")
+            ids, classes, lengths, blocks = (np.asarray(c)[order] for c in columns[:4])
+            bits = np.frombuffer(b"".join(columns[4]), dtype=np.uint64).reshape(len(ids), -1)[order]
+            within = blocks.min() == blocks.max()
+            for i, end in enumerate(np.searchsorted(classes, classes, side="right")):
+                if end == len(ids):
+                    break
+                apart = np.maximum(np.bitwise_count(bits[i] & ~bits[end:]).sum(axis=1, dtype=np.int64),
+                                   np.bitwise_count(bits[end:] & ~bits[i]).sum(axis=1, dtype=np.int64))
+                apart = np.maximum(apart, abs(lengths[end:] - lengths[i]))
+                limit = (1 - SIMILARITY) * np.maximum(lengths[end:], lengths[i]) + 1e-9
+                hit = np.flatnonzero((apart <= limit) & (within | (blocks[end:] != blocks[i])))
+                if len(hit):
+                    other = ids[end + hit]
+                    found.append((np.minimum(other, ids[i]), np.maximum(other, ids[i]), apart[hit]))
+        yield pd.DataFrame(dict(zip(("leader", "id", "apart"), map(np.concatenate, zip(*found)))))
+
+
+def _possible_pairs(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no class and may match: ``leader``, ``id`` and ``apart``.
+
+    ``members`` has ``part, value, id, class_id``.  Large buckets are dealt in blocks, and every block meets every other.
+    """
+    mixed = members.groupBy("part", "value").agg(F.count("*").alias("n"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
+    mixed = staged(mixed.where("n > 2 AND a != b").select("part", "value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")),
+                   "near-duplicates")    # of two members, one was the leader of the other
+    members = staged(members.join(mixed, ["part", "value"]), "near-duplicates")
+    outlines = bodies.join(members.select("id").distinct(), "id", "left_semi").mapInPandas(
+        _outline_batches, "id long, n_words long, outline binary")
+    dealt = members.join(staged(outlines, "near-duplicates"), "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["id", "class_id", "n_words", "block", "outline"]
+    met = dealt.groupBy("part", "value", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(
+        F.collect_list(F.struct(*columns)).alias("m"))    # about two blocks at most
+    return met.select(*[F.col(f"m.{c}").alias(c) for c in columns]).mapInPandas(
+        _possible_batches, "leader long, id long, apart long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document id: ``<id_col>`` and ``class_id``, the smallest id of its class.
 
     Texts with equal words form one class at once, whatever their number, and only one of
-    them takes part in the search.  In each sketch bucket the members are compared with one
-    leader; those that do not match it go on to further elections, with more leaders each time,
-    until every member has matched or led.
+    them takes part in the search.  In each sketch bucket the members are compared with the
+    smallest one.  Members that are then still in different classes are compared with each
+    other, the most promising pair of each two classes first, until every pair of a bucket
+    has matched, is in one class or is known to differ.
 
     A text that is null or has no word is a class of its own.  Rows with the same id count as
     one document; rows with a null id are left out.  An empty table gives an empty result.
@@ -153,32 +219,40 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     distinct = staged(
         sketched.groupBy("same").agg(F.min(F.struct("id", "sketch")).alias("one"))
         .select("same", F.col("one.id").alias("id"), F.col("one.sketch").alias("sketch")), "near-duplicates")
-    active = distinct.select("id", F.posexplode("sketch").alias("part", "value"))
-    links, slots = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("id"), F.lit(slots))
-        leaders = active.groupBy("part", "value", slot).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-        leaders = leaders.where((F.col("n") > 1) | F.lit(slots > 1)).select("part", "value", "leader")
-        leaders = staged(leaders, "near-duplicates")    # a stored side lets Spark split a large bucket
-        met = staged(active.join(leaders, ["part", "value"]).where("id != leader"), "near-duplicates")
-        if links is None:                  # texts of the documents that share any bucket
-            wanted = met.select("id").union(met.select("leader")).distinct()
-            bodies = staged(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "near-duplicates")
-        pairs = met.select(F.greatest("leader", "id").alias("id"), F.least("leader", "id").alias("leader")).distinct()
+    members = distinct.select("id", F.posexplode("sketch").alias("part", "value"))
+    leaders = members.groupBy("part", "value").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    leaders = staged(leaders.where("n > 1").drop("n"), "near-duplicates")    # a stored side lets Spark split a large bucket
+    met = staged(members.join(leaders, ["part", "value"]), "near-duplicates")
+    bodies = staged(texts.join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near-duplicates")
+
+    def aligned(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(bodies.select(F.col("id").alias("leader"), F.col("text").alias("text_b")), "leader")
         pairs = pairs.join(bodies.withColumnRenamed("text", "text_a"), "id")
-        scored = staged(pairs.mapInPandas(_align_batches, "leader long, id long, similarity double"), "near-duplicates")
-        found = scored.where(F.col("similarity") >= SIMILARITY)
-        links = found if links is None else links.unionByName(found)
-        linked = found.select("id", "leader").union(found.select("leader", "id"))
-        settled = met.join(linked, ["id", "leader"], "left_semi").select("id", "part", "value").union(
-            leaders.select("leader", "part", "value"))
-        active = staged(met.select("id", "part", "value").distinct().join(settled, ["id", "part", "value"], "left_anti"),
-                        "near-duplicates")
-        if active.isEmpty():
-            break
-        slots *= MORE_LEADERS
+        return staged(pairs.mapInPandas(_align_batches, "leader long, id long, similarity double"), "near-duplicates")
+
+    scored = aligned(met.where("id != leader").select("leader", "id").distinct())
+    links = scored.where(F.col("similarity") >= SIMILARITY)
     component = connected_components(links, "leader", "id")
+    classes = component.select(F.col("node").alias("id"), F.col("component").alias("class_id"))
+    members = met.join(classes, "id", "left").select("part", "value", "id", F.coalesce("class_id", "id").alias("class_id"))
+    left, slots = _possible_pairs(members, bodies), 1
+    while True:
+        left = left.join(scored, ["leader", "id"], "left_anti")
+        for end in ("leader", "id"):
+            own = component.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class"))
+            left = left.drop(f"{end}_class").join(own, end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end))
+        left = staged(left.where("leader_class != id_class"), "near-duplicates")
+        if left.isEmpty():
+            break
+        two = [F.least("leader_class", "id_class").alias("a"), F.greatest("leader_class", "id_class").alias("b")]
+        best = left.groupBy(*two, F.pmod(F.xxhash64("leader", "id"), F.lit(slots)).alias("slot")).agg(
+            F.min(F.struct("apart", "leader", "id")).alias("best"))
+        scored = aligned(best.select("best.leader", "best.id"))
+        found = scored.where(F.col("similarity") >= SIMILARITY)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            component = connected_components(links, "leader", "id")
+        slots *= MORE_PAIRS
     merged = distinct.join(component, distinct["id"] == component["node"], "left").select(
         "same", F.coalesce("component", "id").alias("class_id"))
     classed = sketched.select("id", "same").join(merged, "same").select("id", "class_id")

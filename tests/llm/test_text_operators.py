@@ -60,6 +60,27 @@ def test_near_duplicates_that_share_a_passage_with_many_others(spark):
     assert got == {i: i - i % 2 for i in range(24)}
 
 
+def test_near_duplicates_that_resemble_only_a_late_original(spark):
+    original = [f"word{i}" for i in range(450)]
+    for case in range(3):
+        texts = []
+        for part in range(9):      # each copy has another ninth of the text mostly replaced
+            copy = list(original)
+            for i in range(50 * part, 50 * part + 48):
+                copy[i] = f"case{case}copy{part}x{i}"
+            texts.append(" ".join(copy))
+        got = near_duplicates.near_duplicate_classes(frame(spark, [*texts, " ".join(original)])).collect()
+        assert {r["class_id"] for r in got} == {0}
+
+
+def test_outlines_never_rule_out_a_match():
+    r = random.Random(7)
+    for _ in range(100):
+        a, b = (np.array([r.randrange(30) for _ in range(r.randrange(1, 60))], np.uint64) for _ in "ab")
+        x, y = (np.unpackbits(np.frombuffer(near_duplicates.outline(w), np.uint8)).astype(bool) for w in (a, b))
+        assert max((x & ~y).sum(), (y & ~x).sum()) <= near_duplicates.banded_distance(a, b, 200)
+
+
 def test_banded_distance_is_edit_distance():
     r = random.Random(5)
     for case in range(200):
