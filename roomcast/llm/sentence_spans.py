@@ -16,38 +16,61 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm.common import WORD, WordHashes, mix, read_input, run_hashes, staged
+from roomcast.llm.common import WordHashes, mix, read_input, run_hashes, staged
 
 SENTENCES = 3          # least sentences in a run
 WORDS = 20             # least words in a run
 LONGEST = 12           # a longer sentence counts as several, so unpunctuated text has runs too
+WINDOW = 8             # a long sentence has a cut among any so many words; 50 repeated words then hold a whole run
+PARTS = re.compile(r"(\w+)")
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+$")
 
 
-def sentences(text: str) -> list[str]:
-    """The text cut after sentence ends, line breaks and every twelfth word of a longer sentence; nothing is lost."""
-    out = []
-    for sentence in SENTENCE.findall(text):
-        if sentence.count(" ") >= LONGEST:
-            cuts = [m.start() for m in WORD.finditer(sentence)][LONGEST::LONGEST]
-            out += [sentence[a:b] for a, b in zip([0, *cuts], [*cuts, None])]
-        else:
-            out.append(sentence)
-    return out
+def sliding(function: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``np.minimum`` or ``np.maximum`` over every ``WINDOW`` (a power of two) neighbours."""
+    step = 1
+    while step < WINDOW:
+        values = function(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def cut(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the sentences of a text begin and the last one ends, the number of words before each place, and all word hashes.
+
+    A long sentence is cut before the word with the smallest hash of every ``WINDOW`` words.  So equal
+    words are cut alike, whatever comes before them, except for the first and last few.
+    """
+    parts = PARTS.split(text)          # what is between the words, and the words
+    words = parts[1::2]
+    starts = np.cumsum(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)))[:-1:2]
+    hashed = mix(np.fromiter(map(hashes.__getitem__, map(str.lower, words)), dtype=np.uint64, count=len(words)))
+    places = np.array([0, *(m.end() for m in SENTENCE.finditer(text))])
+    sentence = np.searchsorted(places, starts, side="right")
+    if len(words) > LONGEST:
+        long = np.bincount(sentence)[sentence] > LONGEST
+        whole = long[:1 - WINDOW] & (sentence[:1 - WINDOW] == sentence[WINDOW - 1:])
+        least = np.where(whole, sliding(np.minimum, hashed), 0)
+        # A word is the lowest of some window if it equals the highest of the minima around it.
+        around = sliding(np.maximum, np.pad(least, WINDOW - 1))
+        lowest = np.flatnonzero((hashed == around) & (around > 0))
+        lowest = lowest[(lowest > 0) & (sentence[lowest] == sentence[lowest - 1])]     # not before a sentence's first word
+        places = np.union1d(places, starts[lowest])
+    return places, np.searchsorted(starts, places), hashed
+
+
+def sentences(text: str, hashes: WordHashes | None = None) -> list[str]:
+    """The text cut after sentence ends, line breaks and within long sentences; nothing is lost."""
+    places = cut(text, WordHashes() if hashes is None else hashes)[0].tolist()
+    return [text[a:b] for a, b in zip(places, places[1:])]
 
 
 def sentence_runs(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first sentence and end sentence of the run that starts at each sentence."""
-    counts, words = [], []
-    for s in sentences(text or ""):
-        found = WORD.findall(s.lower())
-        counts.append(len(found))
-        words += found
-    at = np.r_[0, np.cumsum(np.array(counts, dtype=np.int64))]       # words before each sentence
-    first = np.flatnonzero(np.array(counts, dtype=np.int64) > 0)
+    _, at, hashed = cut(text or "", hashes)
+    first = np.flatnonzero(np.diff(at) > 0)
     end = np.maximum(np.searchsorted(at, at[first] + WORDS), first + SENTENCES)
     first, end = first[end < len(at)], end[end < len(at)]
-    hashed = mix(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
     return run_hashes(hashed, at[first], at[end]), first, end
 
 
@@ -61,10 +84,11 @@ def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _removal_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes = WordHashes()
     for batch in batches:
         rows = []
         for text, spans in zip(batch["text"], batch["spans"]):
-            parts = sentences(text) if text else []
+            parts = sentences(text, hashes) if text else []
             gone = np.zeros(len(parts) + 1, dtype=np.int64)
             for span in spans if spans is not None else []:
                 gone[span["first"]] += 1

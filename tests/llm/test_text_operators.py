@@ -214,6 +214,20 @@ def test_sentence_spans(spark):
     assert "".join(sentence_spans.sentences(passage * 3)) == passage * 3
 
 
+def test_passages_repeated_within_a_sentence(spark):
+    plain = lambda seed, n: prose(seed, n).replace(".", "")
+    texts = []
+    for i in range(40):      # 50 words after lead-ins of different lengths, without any punctuation
+        passage = plain(100 + i, 50)
+        texts += [f"{plain(200 + i, 30)} {passage} {plain(300 + i, 30)}", f"{plain(400 + i, 31 + i % 12)} {passage} {plain(500 + i, 25)}"]
+    got = {r["doc_id"]: r for r in sentence_spans.remove_repeated_spans(frame(spark, texts)).collect()}
+    for i in range(40):
+        assert got[2 * i]["text"] == texts[2 * i]
+        left = got[2 * i + 1]["text"]
+        assert len(texts[2 * i + 1].split()) - len(left.split()) >= 20
+        assert left.startswith(plain(400 + i, 31 + i % 12)) and left.endswith(plain(500 + i, 25))
+
+
 def test_repeated_bytes(spark):
     shared, copy = prose(1, 150), prose(6, 120)
     texts = [prose(2, 80) + shared, shared[3:900] + prose(3, 80), copy, copy, shared[100:498], "é" * 900, None, "", prose(4, 200), "short"]
