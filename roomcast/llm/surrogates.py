@@ -121,12 +121,22 @@ def _secret(value: Column, key: str) -> Column:
         permuted(body, key + ":secret", [DIGITS, "".join(chr(c) for c in range(97, 123))])))
 
 
+def _name(name: Column, key: str) -> Column:
+    return F.concat(permuted(F.substring(name, F.lit(1), F.length(name) - 1), key + ":name"), F.right(name, F.lit(1)))
+
+
 def _person(value: Column, key: str) -> Column:
     """The title stays, and so does the last letter of each name, which often shows gender."""
     words = F.split(value, " ")
-    names = F.transform(F.slice(words, 2, 9), lambda n: F.concat(
-        permuted(F.substring(n, F.lit(1), F.length(n) - 1), key + ":name"), F.right(n, F.lit(1))))
-    return F.concat_ws(" ", words[0], names)
+    return F.concat_ws(" ", words[0], F.transform(F.slice(words, 2, 9), lambda n: _name(n, key)))
+
+
+def _named(entities: Column) -> Column:
+    """A pattern for the names among the entities, also in capitals, where they stand without a title; null if there are none."""
+    people = F.filter(entities, lambda e: e.rlike(f"^(?:{PERSON})$"))
+    names = F.array_distinct(F.flatten(F.transform(people, lambda e: F.slice(F.split(e, " "), 2, 9))))
+    return let(names, lambda n: F.when(F.size(n) > 0, F.concat(
+        F.lit(r"(?<!\p{L})(?:"), F.array_join(F.concat(n, F.transform(n, F.upper)), "|"), F.lit(r")(?!\p{L})"))))
 
 
 def surrogate(entity: Column, key: str) -> Column:
@@ -135,20 +145,27 @@ def surrogate(entity: Column, key: str) -> Column:
               "phone": lambda v, k: F.concat(F.regexp_extract(v, r"^(\+\d{1,3}(?=\D))?", 0), permuted(
                   F.regexp_replace(v, r"^\+\d{1,3}(?=\D)", ""), k + ":phone", [DIGITS]))}
     return reduce(lambda rest, kind: F.when(entity.rlike(f"^(?:{KINDS[kind]})$"), makers[kind](entity, key)).otherwise(rest),
-                  reversed(KINDS), entity)
+                  reversed(KINDS), F.when(entity.rlike(r"^\p{L}+$"), _name(entity, key)).otherwise(entity))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", out: str = "replaced") -> DataFrame:
     """All rows and columns, with surrogates in ``text_col``, and ``out``: an array of ``entity``, ``surrogate``.
 
-    Replaces e-mail and IPv4 addresses, phone and card numbers, credentials and names that follow a title.
+    Replaces e-mail and IPv4 addresses, phone and card numbers, credentials and names that follow a title,
+    and these names wherever else they stand in the same text.
     Texts without such data, empty and null texts stay as they are; a column named ``out`` is replaced.
     The stored result is checked: two entities with one surrogate are an error.
     """
     columns = [c for c in docs.columns if c != out]
     found = docs.select(*columns, F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0)).alias(out))
+    pattern = "_pattern"
+    while pattern in columns or pattern == out:
+        pattern += "_"
+    found = found.withColumn(pattern, F.concat(F.lit(ENTITY + "|"), _named(F.col(out))))
+    found = found.withColumn(out, F.when(F.col(pattern).isNull(), F.col(out)).otherwise(
+        F.regexp_extract_all(F.col(text_col), F.col(pattern), F.lit(0))))
     found = found.withColumn(out, F.transform(out, lambda e: F.struct(e.alias("entity"), surrogate(e, key).alias("surrogate"))))
-    pieces = F.zip_with(F.split(F.col(text_col), ENTITY), F.col(out), lambda gap, e: F.concat(gap, F.coalesce(e["surrogate"], F.lit(""))))
+    pieces = F.zip_with(F.split(F.col(text_col), F.coalesce(pattern, F.lit(ENTITY))), F.col(out), lambda gap, e: F.concat(gap, F.coalesce(e["surrogate"], F.lit(""))))
     text = F.when(F.size(out) > 0, F.array_join(pieces, "")).otherwise(F.col(text_col))
     result = staged(found.select(*[text.alias(c) if c == text_col else F.col(c) for c in columns], out), "surrogates")
     clash = surrogate_collisions(result, out).first()

@@ -188,6 +188,17 @@ def test_surrogates(spark):
     assert surrogates.replace_personal_data(many, "key").select("text").distinct().count() == 3000
 
 
+def test_surrogates_of_names_without_a_title(spark):
+    # Made-up people.
+    texts = ["Mr John Smith wrote. Smith then left, said SMITH's friend John to Smithson.", "Smith is free here", "Frau Groß, Groß"]
+    rows = surrogates.replace_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()
+    john, smith = rows[0]["replaced"][0]["surrogate"].split()[1:]
+    assert "Smith" != smith and "John" != john
+    assert rows[0]["text"] == f"Mr {john} {smith} wrote. {smith} then left, said {smith.upper()}'s friend {john} to Smithson."
+    assert len(rows[0]["replaced"]) == 4 and rows[1]["text"] == texts[1]
+    assert "Groß" not in rows[2]["text"] and len(set(rows[2]["text"][5:].split(", "))) == 1
+
+
 def test_nearest_neighbours(spark):
     r = np.random.default_rng(1)
     vectors = r.standard_normal((600, 24))
