@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ START = "▁"           # marks the first piece of a word
 PASSES = 2                 # re-estimations of the piece scores
 FREQUENT = 200_000         # words this frequent on average or more are looked up in memory; there are no more than that
 KINDS = 8                  # most common kinds with frequencies of their own; all further ones share another
+LATTICE = 20_000_000       # most places times places of the words whose lattice edges are kept at once
 PRIME = np.uint64(0x100000001B3)
 
 
@@ -61,10 +62,13 @@ class PieceLattice:
             h = ((h ^ ord(c)) * int(PRIME) + 1) & ((1 << 64) - 1)
         return h
 
-    def edges(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Start, end, words and pieces of all lattice edges of equally long words; the last piece stands for unknown characters."""
+    def edges(self, codes: np.ndarray, backward: bool = False) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Start, end, words and pieces of all lattice edges of equally long words; the last piece stands for unknown characters.
+
+        Edges come in the order of their starts, or from the last start to the first.
+        """
         n, length = codes.shape
-        for i in range(length):
+        for i in reversed(range(length)) if backward else range(length):
             rows, h = np.arange(n), np.zeros(n, dtype=np.uint64)
             for j in range(i + 1, length + 1):
                 h = (h ^ codes[rows, j - 1]) * PRIME + np.uint64(1)
@@ -80,7 +84,7 @@ class PieceLattice:
                 if not len(rows):
                     break
 
-    def forward(self, codes: np.ndarray, edges: list) -> np.ndarray:
+    def forward(self, codes: np.ndarray, edges: Iterable) -> np.ndarray:
         reach = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
         reach[0] = 0
         for i, j, words, pieces in edges:
@@ -93,16 +97,17 @@ class PieceLattice:
         lengths = np.array([len(w) for w in words])
         for length in np.unique(lengths):
             at = np.flatnonzero(lengths == length)
-            for part in np.array_split(at, -(-len(at) * (length + 1) ** 2 // 20_000_000)):    # bounds memory
+            for part in np.array_split(at, min(len(at), -(-len(at) * (length + 1) ** 2 // LATTICE))):    # bounds memory
                 text = "".join(START + words[k] for k in part)
                 codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(len(part), -1).astype(np.uint64)
-                edges = list(self.edges(codes))
-                reach = self.forward(codes, edges)
+                # The edges of a very long word are searched again on the way back, not kept.
+                edges = list(self.edges(codes)) if (length + 1) ** 2 <= LATTICE else None
+                reach = self.forward(codes, self.edges(codes) if edges is None else edges)
                 out[part] = reach[-1]
                 if counts is not None:
                     back = np.full_like(reach, -np.inf)
                     back[-1] = 0
-                    for i, j, rows, pieces in sorted(edges, key=lambda e: -e[0]):
+                    for i, j, rows, pieces in self.edges(codes, True) if edges is None else sorted(edges, key=lambda e: -e[0]):
                         step = self.scores[pieces] + back[j, rows]
                         share = np.exp(reach[i, rows] + step - reach[-1, rows]) * counts[part[rows]]
                         used += np.bincount(pieces, share, minlength=len(used))

@@ -275,6 +275,18 @@ def test_lattice_sums_all_segmentations():
     assert used.sum() >= len(words)
 
 
+def test_lattice_of_a_very_long_word(monkeypatch):
+    lattice = subword_likelihood.PieceLattice(["▁", "▁a", "a", "b", "ab", "aba"])
+    words = ["ab" * 5000, "abz", "a"]
+    got, used = lattice.likelihoods(words, np.ones(3))
+    assert np.isfinite(got).all() and used.sum() > 3000
+    short = ["abazb" * 4, "b" * 20, "ab"]
+    kept = lattice.likelihoods(short, np.ones(3))
+    monkeypatch.setattr(subword_likelihood, "LATTICE", 10)      # as if these words were very long
+    for a, b in zip(kept, lattice.likelihoods(short, np.ones(3))):
+        assert np.allclose(a, b)
+
+
 def test_document_likelihoods(spark):
     texts = [prose(i, 50) for i in range(20)] + [None, "", "A a b é"]
     got = {r["doc_id"]: r for r in subword_likelihood.score_documents(
