@@ -41,6 +41,25 @@ def test_sync_in_triggers_matches_result_sql(spark, sf_tiny):
     assert last["live_keys"] == C.final_state(spark, sf_tiny).count()
 
 
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_daily_sync_applies_every_change_in_any_session_zone(spark, sf_tiny, tmp_path, zone):
+    from roomcast.functions.columns import utc_day
+    from roomcast.sources.schemas import KEY, PREDICTION_VALUES
+    from roomcast.streaming.sync import SnapshotStore, sync_by_day
+
+    feed = C.changes(spark, sf_tiny)
+    feed = feed.where(utc_day("_commit_timestamp") <= F.lit("2024-01-02").cast("date"))
+    whole, daily = (SnapshotStore(spark, str(tmp_path / name), KEY, PREDICTION_VALUES) for name in ("whole", "daily"))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        live = whole.apply(feed, 1)
+        days = sync_by_day(spark, feed, daily).orderBy("day").collect()
+        assert days[-1]["live_keys"] == live > 0
+        assert spark_rows(daily.live()) == spark_rows(whole.live())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_feature_lookup_misses_are_absent_keys(spark, odd_dir):
     misses = C.feature_lookup_misses(spark, odd_dir)
     state = C.final_state(spark, odd_dir)
