@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from roomcast.llm.common import read_input, staged
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}    # strings that are one token wherever they stand
 SEPARATOR = 2             # token id that ends every document
 NUMBERING_BUCKETS = 256   # parallel counters per piece length
 
@@ -128,16 +129,16 @@ def tokenised_pieces(docs: DataFrame, rank_file: str, max_tokens: int = 1024, id
 
     Returns ``doc_id, piece, start, length, ids``; ``ids`` holds unsigned 32-bit little-endian token ids.
     Only a document's first piece may be shorter than ``max_tokens`` if it has several.  A null text counts
-    as empty and gives the separator alone.  Strings of special tokens are ordinary text.
+    as empty and gives the separator alone.  The string of a special token becomes that token.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(load_encoding(rank_file))    # one fixed vocabulary
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens=SPECIAL)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), SEPARATOR], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), SEPARATOR], dtype="<u4")
                 cuts = [0, *range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)]
                 rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])

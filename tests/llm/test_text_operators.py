@@ -108,11 +108,10 @@ def test_packing(spark):
     from tokenizers import Tokenizer
 
     rank_file = tokenizer("byte_bpe_50k.tiktoken")
-    texts = [None, "", "short", prose(1, 3000), "  spaced \n\n out ", "<|endoftext|> é 漢字"] + [prose(i, i * 7) for i in range(2, 60)]
+    texts = [None, "", "short", prose(1, 3000), "  spaced \n\n out ", "<|endoftext|> é 漢字", "a <|endoftext|>b"] + [prose(i, i * 7) for i in range(2, 60)]
     docs = frame(spark, texts)
     rows = packing.tokenised_pieces(docs, rank_file).orderBy("doc_id", "piece").collect()
     exact = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
     for i, t in enumerate(texts):
         mine = [r for r in rows if r["doc_id"] == i]
         ids = np.frombuffer(b"".join(r["ids"] for r in mine), "<u4").tolist()
