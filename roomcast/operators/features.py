@@ -19,7 +19,7 @@ from roomcast.functions.columns import require_columns
 from roomcast.functions.feature_functions import FeatureFunction, FeatureFunctionDef, register_function
 from roomcast.operators.keys import require_primary_key
 from roomcast.sources.schemas import KEY
-from roomcast.sources.tables import read_path, replace_table
+from roomcast.sources.tables import read_path, replace_table, write_text
 
 HOT_KEYS = 1000    # most requested keys whose answers are broadcast
 
@@ -67,6 +67,17 @@ class FeatureSpec:
         return FeatureSpec(lookups, functions, list(raw["exclude_columns"]))
 
 
+def save_spec(spark: SparkSession, folder: str, name: str, spec: FeatureSpec) -> None:
+    """Store a lookup spec under a new name; fails if a table lacks its key or a named feature."""
+    for lk in spec.lookups:
+        require_columns(read_path(spark, lk.table_path), [lk.lookup_key, *lk.feature_names], f"lookup spec {name}")
+    write_text(spark, f"{folder}/{name}.json", spec.to_json())
+
+
+def load_spec(spark: SparkSession, folder: str, name: str) -> FeatureSpec:
+    return FeatureSpec.from_json(spark.read.text(f"{folder}/{name}.json", wholetext=True).first()[0])
+
+
 def build_feature_table(df: DataFrame, key: str, casts: dict[str, str]) -> DataFrame:
     """Key plus feature columns cast to their declared types."""
     require_columns(df, [key, *casts])

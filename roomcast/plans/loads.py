@@ -7,9 +7,10 @@ Each job takes ``(spark, data_dir)``; jobs that write use a fresh run folder.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomcast.functions.columns import cast_columns, records_to_json, stamp_load_time
@@ -23,6 +24,7 @@ from roomcast.operators.features import (
     keyed_changes,
     write_feature_table,
 )
+from roomcast.operators.history import RecordedTable, value_runs
 from roomcast.operators.model import read_model_configs
 from roomcast.operators.preprocess import (
     category_vocabulary as vocabulary_rows,
@@ -35,7 +37,7 @@ from roomcast.operators.preprocess import (
 from roomcast.operators.split import find_split_cut, sample_with_replacement, split_label
 from roomcast.session import new_run_dir
 from roomcast.sources.schemas import BOOKINGS, BOOKING_COLUMNS, KEY, REQUEST_COLUMNS
-from roomcast.sources.tables import append_table, dataset_as_of, max_value, path_exists, read_path, read_table
+from roomcast.sources.tables import append_named_table, append_table, dataset_as_of, max_value, path_exists, read_path, read_table
 
 FEATURE_CASTS = {"no_of_previous_cancellations": "int", "avg_price_per_room": "float"}
 LOOKED_UP = list(FEATURE_CASTS)
@@ -103,6 +105,15 @@ SELECT Booking_ID,
 FROM (SELECT *, min(batch_id) OVER (PARTITION BY Booking_ID) AS lo, max(batch_id) OVER (PARTITION BY Booking_ID) AS hi FROM r)
 GROUP BY Booking_ID HAVING count(DISTINCT booking_status) >= 2"""
 
+APPEND_NAMED_SPLIT_TABLES_SQL = """
+WITH named AS (
+  SELECT split || '_set' AS table_name, batch_id, Booking_ID, min(batch_id) OVER (PARTITION BY split, Booking_ID) AS first_batch
+  FROM booking_loads WHERE split IN ('train', 'test')
+)
+SELECT table_name, batch_id, count(*) AS rows, count(DISTINCT Booking_ID) AS keys,
+       count(DISTINCT CASE WHEN first_batch = batch_id THEN Booking_ID END) AS new_keys
+FROM named GROUP BY table_name, batch_id"""
+
 SPLIT_LEAKAGE_KEYS_SQL = """
 SELECT Booking_ID,
        list_sort(list_distinct(list(batch_id) FILTER (WHERE split = 'train'))) AS train_batches,
@@ -126,6 +137,27 @@ UNION ALL SELECT n.Booking_ID, n.pc, n.pr, 'update_postimage' FROM o JOIN n USIN
   WHERE o.pc IS DISTINCT FROM n.pc OR o.pr IS DISTINCT FROM n.pr"""
 )
 
+# Every version's table, then runs of versions without a change of the values.
+FEATURE_TABLE_HISTORY_SQL = """
+WITH valid AS (
+  SELECT * FROM booking_loads WHERE Booking_ID IS NOT NULL AND booking_status IN ('Canceled', 'Not_Canceled')
+), versions AS (
+  SELECT batch_id AS v, row_number() OVER (ORDER BY batch_id) AS nth FROM (SELECT DISTINCT batch_id FROM booking_loads)
+), top AS (
+  SELECT t.v, t.nth, r.* FROM valid r JOIN versions t ON r.batch_id <= t.v
+  QUALIFY r.batch_id = max(r.batch_id) OVER (PARTITION BY t.v, r.Booking_ID)
+), tables AS (
+  SELECT v, nth, Booking_ID, CAST(min(no_of_previous_cancellations) AS INTEGER) AS pc, CAST(min(avg_price_per_room) AS FLOAT) AS pr
+  FROM (SELECT DISTINCT * FROM top) GROUP BY v, nth, Booking_ID HAVING count(*) = 1
+), marked AS (
+  SELECT *, CASE WHEN lag(nth) OVER w = nth - 1 AND lag(pc) OVER w IS NOT DISTINCT FROM pc
+                      AND lag(pr) OVER w IS NOT DISTINCT FROM pr THEN 0 ELSE 1 END AS fresh
+  FROM tables WINDOW w AS (PARTITION BY Booking_ID ORDER BY nth)
+), runs AS (SELECT *, sum(fresh) OVER (PARTITION BY Booking_ID ORDER BY nth) AS run FROM marked)
+SELECT Booking_ID, any_value(pc) AS no_of_previous_cancellations, any_value(pr) AS avg_price_per_room, min(v) AS first_version,
+       CASE WHEN max(v) < (SELECT max(v) FROM versions) THEN max(v) END AS last_version
+FROM runs GROUP BY Booking_ID, run"""
+
 
 CATEGORICAL_BASIC = ["type_of_meal_plan", "room_type_reserved", "market_segment_type"]
 
@@ -221,13 +253,30 @@ def feature_table_rows(spark: SparkSession, data_dir: str, version: int | None =
     return feature_columns(current(spark, data_dir, version), KEY, FEATURE_CASTS)
 
 
+FEATURE_TABLE_TEXT = "previous cancellations and room price per booking"
+
+
+def recorded_feature_table(spark: SparkSession, out_dir: str) -> RecordedTable:
+    return RecordedTable(spark, f"{out_dir}/booking_features", KEY, LOOKED_UP, FEATURE_TABLE_TEXT)
+
+
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the keyed booking feature table (checked key) and return it as stored."""
-    out_dir = out_dir or new_run_dir(spark, "build_feature_table")
-    path = f"{out_dir}/booking_features"
-    write_feature_table(feature_table_rows(spark, data_dir), path, KEY, "previous cancellations and room price per booking")
-    _log_version(spark, out_dir, "booking_features", path)
-    return read_path(spark, path)
+    """Replace the keyed booking feature table (checked key), record what changed, and return it as stored."""
+    table = recorded_feature_table(spark, out_dir or new_run_dir(spark, "build_feature_table"))
+    return table.replace_latest(feature_table_rows(spark, data_dir))
+
+
+def feature_table_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the feature table after every load, and give each booking's values with the versions they held for."""
+    out_dir = out_dir or new_run_dir(spark, "feature_table_history")
+    table = recorded_feature_table(spark, out_dir)
+    versions = sorted(r[0] for r in loads(spark, data_dir).select("batch_id").distinct().collect())    # one row per load
+    for version, previous in zip(versions, [None, *versions]):
+        table.replace(feature_table_rows(spark, data_dir, version), version, previous)
+    changes = table.changes()
+    if changes is None:
+        raise ValueError("no load to build the feature table from")
+    return value_runs(changes, KEY, LOOKED_UP, versions)
 
 
 def _log_version(spark: SparkSession, out_dir: str, table: str, path: str, version: int | None = None) -> None:
@@ -261,7 +310,7 @@ def build_training_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Engineered training set: train rows, two features looked up by key, stay length by function."""
     out_dir = out_dir or new_run_dir(spark, "build_training_set")
     path = f"{out_dir}/booking_features"
-    write_feature_table(feature_table_rows(spark, data_dir), path, KEY, "previous cancellations and room price per booking")
+    write_feature_table(feature_table_rows(spark, data_dir), path, KEY, FEATURE_TABLE_TEXT)
     train = current(spark, data_dir).where(F.col("split") == "train")
     return apply_spec(spark, training_base(train), engineered_spec(path), label="booking_status")
 
@@ -316,6 +365,36 @@ def make_request_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed:
     return drawn.select("draw", KEY, records_to_json(REQUEST_COLUMNS).alias("body"))
 
 
+# ---------------------------------------------------------------- named tables
+def append_named_split_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Append every load to the catalog tables ``train_set`` and ``test_set``, and report what each load added to them.
+
+    The tables are in ``database``, by default a new one in this run's folder.  Per table and load: its rows, its different
+    bookings, and those of them that no earlier load of the table holds.
+    """
+    if database is None:
+        database = f"loads_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{new_run_dir(spark, 'append_named_split_tables')}'")
+    names = {"train": "train_set", "test": "test_set"}
+    rows = loads(spark, data_dir).where(F.col("split").isin(*names))
+    held = sorted(tuple(r) for r in rows.select("batch_id", "split").distinct().collect())     # two rows per load at most
+    for version, split in held:
+        load = rows.where((F.col("batch_id") == version) & (F.col("split") == split)).drop("split")
+        append_named_table(load, f"{database}.{names[split]}", "batch_id", version)
+    reports = [_added_by_load(spark.table(f"{database}.{names[split]}"), names[split]) for split in sorted({s for _, s in held})]
+    if not reports:
+        raise ValueError("no load has train or test rows")
+    return reports[0] if len(reports) == 1 else reports[0].unionByName(reports[1])
+
+
+def _added_by_load(table: DataFrame, name: str) -> DataFrame:
+    per_key = table.groupBy("batch_id", KEY).agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min("batch_id").over(Window.partitionBy(KEY))     # over one row per load
+    known = F.col(KEY).isNotNull()
+    return per_key.withColumn("_first", first).groupBy(F.lit(name).alias("table_name"), "batch_id").agg(
+        F.sum("rows").alias("rows"), F.count_if(known).alias("keys"), F.count_if(known & (F.col("_first") == F.col("batch_id"))).alias("new_keys"))
+
+
 # ---------------------------------------------------------------- preparation load
 def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    test_size: float = 0.2, seed: int = 42) -> DataFrame:

@@ -51,6 +51,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its path object: both work for every store that Spark can read."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is either absent or whole: it gets its name once it is complete."""
+    files, where = file_system(spark, path)
+    unfinished = where.suffix("._unfinished")
+    out = files.create(unfinished, True)
+    out.write(text.encode("utf-8"))
+    out.close()
+    if not files.rename(unfinished, where):
+        raise FileExistsError(f"{path} exists already")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   properties: dict[str, str] | None = None) -> None:
     """Replace the table at ``path`` in one write; table properties go to a side file."""
@@ -70,6 +87,20 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def append_named_table(df: DataFrame, name: str, version_col: str, version: int) -> None:
+    """Append ``df`` as one version to the catalog table ``name``, creating it on first use.
+
+    The append is recorded in ``<name>_changes``; its rows are the partition of its version.  Appending removes nothing.
+    """
+    spark = df.sparkSession
+    df.withColumn(version_col, F.lit(version).cast(df.schema[version_col].dataType)).write.mode("append") \
+        .partitionBy(version_col).saveAsTable(name)
+    added = spark.table(name).where(F.col(version_col) == version).count()
+    spark.range(1).select(
+        F.lit(version).alias("_commit_version"), F.lit("insert").alias("_change_type"), F.lit(added).alias("rows"),
+        F.current_timestamp().alias("_commit_timestamp")).write.mode("append").saveAsTable(f"{name}_changes")
+
+
 def write_properties(spark: SparkSession, path: str, properties: dict[str, str]) -> None:
     """Keep a table's properties (key, description, ...) beside its data as one JSON row."""
     row = json.dumps(properties, sort_keys=True)

@@ -1,9 +1,10 @@
 """Streaming jobs over the serving logs: hourly traffic counts, request scoring
-and feature-lookup answers, each kept in versioned tables by ``foreachBatch``.
+and feature-lookup answers, each kept in a bucketed table by ``foreachBatch``.
 
 Late rows simply fall into their own hour or request when they arrive.  A retry
 or a late earlier attempt of a request replaces that request's answers, so each
 request id is answered once, from its earliest row (ties: smallest body).
+A batch rewrites only the buckets that its requests fall into.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from roomcast.functions.columns import utc_hour
 from roomcast.operators.model import predicted_class
 from roomcast.operators.requests import conform_records, explode_records, record_string, with_envelope
 from roomcast.sources.schemas import KEY, REQUEST_LOG
-from roomcast.streaming.state import VersionedTables
+from roomcast.streaming.state import BucketedTable
+from roomcast.streaming.sync import CHANGED_IN, KeyedCopy
 
 ATTEMPT = ["received_at", "body", "status_code", "execution_ms"]
+COUNTED = ["endpoint", "hour", "request_id"]
 
 
 def read_log_stream(spark: SparkSession, path: str, endpoint: str | None = None) -> DataFrame:
@@ -34,66 +37,68 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
 
 
 # ---------------------------------------------------------------- hourly counts
-def start_hourly_counts(spark: SparkSession, logs: dict[str, str], tables: VersionedTables, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Count rows, distinct requests and errors per endpoint and hour as log rows arrive.
+def hourly_counts_table(spark: SparkSession, root: str) -> BucketedTable:
+    """One row per (endpoint, hour, request id) with its row and error counts."""
+    return BucketedTable(spark, root, COUNTED)
 
-    State is one row per (endpoint, hour, request id) with its row and error counts; each
-    batch adds its own partial counts.
-    """
+
+def start_hourly_counts(spark: SparkSession, logs: dict[str, str], table: BucketedTable, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Count rows, distinct requests and errors per endpoint and hour as log rows arrive; each batch is added once."""
     streams = [read_log_stream(spark, path, endpoint) for endpoint, path in logs.items()]
     stream = streams[0]
     for s in streams[1:]:
         stream = stream.unionByName(s)
 
+    def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows", "errors")])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("endpoint", utc_hour("received_at").alias("hour"), "request_id").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status_code") >= 400).alias("errors")
         )
-
-        def step(prev):
-            both = partial if prev["counts"] is None else prev["counts"].unionByName(partial)
-            merged = both.groupBy("endpoint", "hour", "request_id").agg(
-                F.sum("rows").cast("bigint").alias("rows"), F.sum("errors").cast("bigint").alias("errors")
-            )
-            return {"counts": merged}
-
-        tables.apply(int(batch_id), step)
+        table.update(partial, summed, (checkpoint, int(batch_id)))
 
     return _run(stream, handle, checkpoint, available_now)
 
 
-def hourly_counts(tables: VersionedTables) -> DataFrame:
-    counts = tables.latest("counts")
+def hourly_counts(table: BucketedTable) -> DataFrame:
+    counts = table.read()
     if counts is None:
-        return tables.spark.createDataFrame([], "endpoint string, hour timestamp, rows bigint, requests bigint, errors bigint")
+        return table.spark.createDataFrame([], "endpoint string, hour timestamp, rows bigint, requests bigint, errors bigint")
     return counts.groupBy("endpoint", "hour").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("requests"), F.sum("errors").cast("bigint").alias("errors")
     )
 
 
 # ---------------------------------------------------------------- per-request answers
-def _first_attempts(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("request_id").agg(F.min(F.struct(*ATTEMPT)).alias("_a")).select("request_id", "_a.*")
+def answers_table(spark: SparkSession, root: str) -> BucketedTable:
+    """One row per request id: the attempt that counts, and the answers to its records."""
+    return BucketedTable(spark, root, ["request_id"])
+
+
+def _answered(attempts: DataFrame, answer, source_version: int) -> DataFrame:
+    """Attempts (``request_id`` and ``attempt``) with the answers to their records, from version ``source_version`` of the answering data."""
+    records = explode_records(with_envelope(attempts.select("request_id", "attempt.body")), ["request_id"])
+    answers = answer(records)
+    others = [c for c in answers.columns if c != "request_id"]
+    per_request = answers.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(*others))).alias("answers"))
+    return attempts.select("request_id", "attempt", F.lit(source_version).cast("long").alias("source_version")).join(
+        per_request, "request_id", "left")
 
 
-def _changed_requests(firsts: DataFrame, prev: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """New chosen attempts, and the batch's requests whose chosen attempt is new or earlier."""
-    if prev is None:
-        return firsts, firsts
-    merged = prev.unionByName(firsts).groupBy("request_id").agg(F.min(F.struct(*ATTEMPT)).alias("_a")).select("request_id", "_a.*")
-    old = prev.select("request_id", F.struct(*ATTEMPT).alias("_old"))
-    cand = firsts.join(old, "request_id", "left")
-    better = cand.where(F.col("_old").isNull() | (F.struct(*ATTEMPT) < F.col("_old"))).drop("_old")
-    return merged, better
+def _counting_attempt(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The earliest attempt of each request, with its newest answers."""
+    newest = F.struct("attempt", (-F.col("source_version")).alias("_age"), "answers")
+    return rows.groupBy(*keys).agg(F.min(newest).alias("s")).select(
+        *keys, "s.attempt", (-F.col("s._age")).alias("source_version"), "s.answers")
 
 
-def start_request_answers(spark: SparkSession, path: str, tables: VersionedTables, rejects_dir: str, checkpoint: str,
-                          answer, available_now: bool = True) -> StreamingQuery:
+def start_request_answers(spark: SparkSession, path: str, table: BucketedTable, rejects_dir: str, checkpoint: str,
+                          answer, source_version: int = 0, available_now: bool = True) -> StreamingQuery:
     """Answer each request's records once; ``answer(records)`` maps exploded records to answer rows.
 
-    Tables: ``attempts`` (the chosen attempt per request id) and ``answers``.  Bodies that
-    are not a valid request envelope go to ``rejects_dir``, one folder per batch.
+    Bodies that are not a valid request envelope go to ``rejects_dir``, one folder per batch.
     """
     stream = read_log_stream(spark, path)
 
@@ -101,22 +106,30 @@ def start_request_answers(spark: SparkSession, path: str, tables: VersionedTable
         with_envelope(batch).where(~F.col("valid")).drop("records").write.mode("overwrite").parquet(
             f"{rejects_dir}/batch={int(batch_id)}"
         )
-        firsts = _first_attempts(batch)
+        first = batch.groupBy("request_id").agg(F.min(F.struct(*ATTEMPT)).alias("attempt"))
+        table.update(_answered(first, answer, source_version), _counting_attempt)
 
-        def step(prev):
-            attempts, changed = _changed_requests(firsts, prev["attempts"])
-            records = explode_records(with_envelope(changed), ["request_id", "received_at"])
-            fresh = answer(records)
-            kept = prev["answers"]
-            if kept is None:
-                answers = fresh
-            else:
-                answers = kept.join(changed.select("request_id"), "request_id", "left_anti").unionByName(fresh)
-            return {"attempts": attempts, "answers": answers}
+    return _run(stream, handle, checkpoint, available_now)
 
-        tables.apply(int(batch_id), step)
 
-    return _run(stream, handle, checkpoint, available_now)
+def request_answers(table: BucketedTable) -> DataFrame:
+    """One row per answered record."""
+    stored = table.read()
+    if stored is None:
+        raise ValueError("no request was answered yet")
+    return stored.select("request_id", F.inline("answers"))
+
+
+def refresh_lookup_answers(table: BucketedTable, copy: KeyedCopy, features: list[str]) -> None:
+    """Answer again the requests that asked for a key which has changed in ``copy`` since they were answered."""
+    stored = table.read()
+    if stored is None:
+        return
+    asked = stored.select("request_id", "source_version", F.explode(f"answers.{KEY}").alias(KEY))
+    changed = copy.state().select(KEY, CHANGED_IN)
+    stale = asked.join(changed, KEY).where(F.col(CHANGED_IN) > F.col("source_version")).select("request_id").distinct()
+    attempts = stored.select("request_id", "attempt").join(stale, "request_id", "left_semi")
+    table.update(_answered(attempts, lookup_answers(copy.live(), features), copy.table.version), _counting_attempt)
 
 
 def scoring_answers(model: PipelineModel):

@@ -45,14 +45,14 @@ def test_sync_in_triggers_matches_result_sql(spark, sf_tiny):
 def test_daily_sync_applies_every_change_in_any_session_zone(spark, sf_tiny, tmp_path, zone):
     from roomcast.functions.columns import utc_day
     from roomcast.sources.schemas import KEY, PREDICTION_VALUES
-    from roomcast.streaming.sync import SnapshotStore, sync_by_day
+    from roomcast.streaming.sync import KeyedCopy, sync_by_day
 
     feed = C.changes(spark, sf_tiny)
     feed = feed.where(utc_day("_commit_timestamp") <= F.lit("2024-01-02").cast("date"))
-    whole, daily = (SnapshotStore(spark, str(tmp_path / name), KEY, PREDICTION_VALUES) for name in ("whole", "daily"))
+    whole, daily = (KeyedCopy(spark, str(tmp_path / name), KEY, PREDICTION_VALUES) for name in ("whole", "daily"))
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        live = whole.apply(feed, 1)
+        live = whole.apply(feed)
         days = sync_by_day(spark, feed, daily).orderBy("day").collect()
         assert days[-1]["live_keys"] == live > 0
         assert spark_rows(daily.live()) == spark_rows(whole.live())
@@ -60,6 +60,32 @@ def test_daily_sync_applies_every_change_in_any_session_zone(spark, sf_tiny, tmp
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_compaction_matches_result_sql(spark, sf_tiny):
+    assert_same_rows(C.online_copy_compaction(spark, sf_tiny), duck_for(sf_tiny), C.ONLINE_COPY_COMPACTION_SQL)
+
+
+def test_a_change_rewrites_one_bucket_and_folding_keeps_the_copy(spark, odd_dir, tmp_path):
+    from roomcast.sources.schemas import KEY, PREDICTION_VALUES
+    from roomcast.streaming.sync import KeyedCopy
+
+    feed = C.changes(spark, odd_dir)
+    copy = KeyedCopy(spark, str(tmp_path / "copy"), KEY, PREDICTION_VALUES)
+    copy.apply(feed)
+    gone = copy.state().where("_rank = 2").first()[KEY]
+    before = spark_rows(copy.live())
+    late = feed.where((F.col(KEY) == gone) & (F.col("_change_type") == "insert"))
+    assert late.count() and copy.apply(late) == len(before)      # a deleted key stays deleted
+    first, second = copy.table.commits()
+    assert len(first["buckets"]) > 1 and len(second["buckets"]) == 1
+    assert copy.table.fold() == [] and spark_rows(copy.live()) == before
+    assert [p.name for p in (tmp_path / "copy" / "data").iterdir()] == ["v=3"]
+    assert copy.table.fold() == [] and copy.table.version == 3      # nothing left to fold
+    again = KeyedCopy(spark, str(tmp_path / "copy"), KEY, PREDICTION_VALUES)
+    assert again.apply(feed) == len(before) and spark_rows(again.live()) == before
+    assert again.table.fold() == [again.table.version_path(3)]       # written by another object, so only reported
+    assert spark_rows(again.live()) == before
+
+
 def test_feature_lookup_misses_are_absent_keys(spark, odd_dir):
     misses = C.feature_lookup_misses(spark, odd_dir)
     state = C.final_state(spark, odd_dir)
@@ -68,16 +94,16 @@ def test_feature_lookup_misses_are_absent_keys(spark, odd_dir):
 
 def test_sync_is_idempotent_and_split_free(spark, odd_dir, tmp_path):
     from roomcast.sources.schemas import KEY, PREDICTION_VALUES
-    from roomcast.streaming.sync import SnapshotStore
+    from roomcast.streaming.sync import KeyedCopy
 
     feed = C.changes(spark, odd_dir)
-    one = SnapshotStore(spark, str(tmp_path / "one"), KEY, PREDICTION_VALUES)
-    one.apply(feed, 1)
-    one.apply(feed, 2)  # the same changes again
-    parts = SnapshotStore(spark, str(tmp_path / "parts"), KEY, PREDICTION_VALUES)
+    one = KeyedCopy(spark, str(tmp_path / "one"), KEY, PREDICTION_VALUES)
+    one.apply(feed)
+    one.apply(feed)  # the same changes again
+    parts = KeyedCopy(spark, str(tmp_path / "parts"), KEY, PREDICTION_VALUES)
     halves = feed.randomSplit([0.5, 0.5], seed=7)
-    parts.apply(halves[1], 1)  # the later half first: late rows must not win
-    parts.apply(halves[0], 2)
+    parts.apply(halves[1])  # the later half first: late rows must not win
+    parts.apply(halves[0])
     want = spark_rows(C.final_state(spark, odd_dir))
     assert spark_rows(one.live()) == want
     assert spark_rows(parts.live()) == want
@@ -85,17 +111,17 @@ def test_sync_is_idempotent_and_split_free(spark, odd_dir, tmp_path):
 
 def test_stream_resumes_after_stop(spark, odd_dir, tmp_path):
     from roomcast.sources.schemas import KEY, PREDICTION_VALUES
-    from roomcast.streaming.sync import SnapshotStore, start_change_sync
+    from roomcast.streaming.sync import KeyedCopy, start_change_sync
 
     src = str(tmp_path / "feed")
     feed = C.changes(spark, odd_dir)
     halves = feed.randomSplit([0.5, 0.5], seed=3)
     halves[0].write.parquet(src + "/part=1")
-    store = SnapshotStore(spark, str(tmp_path / "copy"), KEY, PREDICTION_VALUES)
+    store = KeyedCopy(spark, str(tmp_path / "copy"), KEY, PREDICTION_VALUES)
     ckpt = str(tmp_path / "ckpt")
     start_change_sync(spark, src, store, ckpt).awaitTermination()
-    first = len(store.committed())
+    first = len(store.table.commits())
     halves[1].write.parquet(src + "/part=2")
     start_change_sync(spark, src, store, ckpt).awaitTermination()
-    assert len(store.committed()) == first + 1
+    assert len(store.table.commits()) == first + 1
     assert spark_rows(store.live()) == spark_rows(C.final_state(spark, odd_dir))

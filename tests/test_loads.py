@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.plans import loads as L
-from tests.compare import assert_same_columns, assert_same_rows
+from tests.compare import assert_same_columns, assert_same_rows, spark_rows
 from tests.conftest import duck_for
 
 CASES = [
@@ -154,3 +154,41 @@ def test_keyed_changes_turn_old_into_new(spark):
     new = spark.createDataFrame([("a", 1), ("b", 9), ("d", 4)], "k string, v int")
     got = sorted(tuple(r) for r in keyed_changes(old, new, "k", ["v"]).collect())
     assert got == [("b", 2, "update_preimage"), ("b", 9, "update_postimage"), ("c", 3, "delete"), ("d", 4, "insert")]
+
+
+@pytest.mark.parametrize("where", ["sf_tiny", "odd_dir"])
+def test_feature_table_history(spark, request, tmp_path, where):
+    from roomcast.operators.history import RecordedTable
+
+    data_dir = request.getfixturevalue(where)
+    got = L.feature_table_history(spark, data_dir, str(tmp_path))
+    assert_same_rows(got, duck_for(data_dir), L.FEATURE_TABLE_HISTORY_SQL)
+    table = RecordedTable(spark, str(tmp_path / "booking_features"), "Booking_ID", L.LOOKED_UP)
+    for version in range(1, 5):     # the record alone gives every version, and so do the runs
+        want = spark_rows(L.feature_table_rows(spark, data_dir, version))
+        assert spark_rows(table.replay(version)) == want
+        covered = got.where(f"first_version <= {version} AND coalesce(last_version, 99) >= {version}")
+        assert spark_rows(covered.select("Booking_ID", *L.LOOKED_UP)) == want
+
+
+@pytest.mark.parametrize("where", ["sf_tiny", "odd_dir"])
+def test_append_named_split_tables(spark, request, where):
+    data_dir = request.getfixturevalue(where)
+    spark.sql(f"CREATE DATABASE named_{where}")
+    got = L.append_named_split_tables(spark, data_dir, f"named_{where}")
+    con = duck_for(data_dir)
+    assert_same_columns(got, con, L.APPEND_NAMED_SPLIT_TABLES_SQL)
+    assert_same_rows(got, con, L.APPEND_NAMED_SPLIT_TABLES_SQL)
+    for name in ("train_set", "test_set"):
+        table = spark.table(f"named_{where}.{name}")
+        report = got.where(F.col("table_name") == name).agg(F.sum("rows"), F.sum("new_keys")).first()
+        assert tuple(report) == (table.count(), table.select("Booking_ID").dropna().distinct().count())
+        record = spark.table(f"named_{where}.{name}_changes").agg(F.sum("rows"), F.count("*")).first()
+        assert tuple(record) == (report[0], 4)
+
+
+def test_a_rebuilt_feature_table_records_its_changes(spark, odd_dir, tmp_path):
+    first = L.build_feature_table(spark, odd_dir, str(tmp_path))
+    assert spark_rows(L.build_feature_table(spark, odd_dir, str(tmp_path))) == spark_rows(first)
+    table = L.recorded_feature_table(spark, str(tmp_path))
+    assert table.latest() == 1 and table.changes().count() == first.count()     # the second build changed nothing

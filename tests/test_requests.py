@@ -147,3 +147,41 @@ def test_days_and_hours_are_utc_in_any_session_zone(spark):
             assert (day, hour) == ("2024-01-01", 1704067200)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("where", ["sf_tiny", "odd_dir"])
+def test_replayed_lookups(spark, request, where):
+    data_dir = request.getfixturevalue(where)
+    con = duck_for(data_dir)
+    got = R.replay_lookups_at_request_time(spark, data_dir)
+    assert_same_columns(got, con, R.REPLAY_LOOKUPS_SQL)
+    assert_same_rows(got, con, R.REPLAY_LOOKUPS_SQL)
+
+
+def test_lookup_at_a_hot_key(spark):
+    """One key holds nearly all rows; versions are out of order, one is a delete, and its rows are dealt over many groups."""
+    from roomcast.operators.asof import lookup_at
+
+    feed = [("hot", v, "insert", 10 * v, f"2024-01-01 00:{v // 60:02}:{v % 60:02}") for v in range(600)]
+    feed += [("hot", 1000, "delete", None, "2024-01-01 00:05:00"), ("hot", 1001, "insert", 7, "2024-01-01 00:06:00"), ("cold", 5, "insert", 1, "2024-01-01 00:00:09")]
+    changes = spark.createDataFrame(feed, "k string, _commit_version long, _change_type string, v int, t string").selectExpr(
+        "k", "_commit_version", "_change_type", "v", "timestamp(t) AS _commit_timestamp")
+    times = [f"2024-01-01 00:0{m}:{s:02}" for m in range(8) for s in range(60)] + ["2023-01-01 00:00:00", "2025-01-01 00:00:00"]
+    asks = spark.createDataFrame([(k, t) for t in times for k in ("hot", "cold", None, "other")], "k string, t string").selectExpr("k", "timestamp(t) AS t")
+    got = {(r["k"], str(r["t"])): (r["v"], r["_commit_version"]) for r in lookup_at(asks, changes, "k", "t", ["v"]).collect()}
+    assert len(got) == 4 * len(times)
+    for (k, t), answer in got.items():
+        seen = [(v, kind != "delete", x) for key, v, kind, x, at in feed if key == k and at <= t]
+        want = (max(seen)[2], max(seen)[0]) if seen and max(seen)[1] else (None, None)
+        assert answer == want, (k, t)
+
+
+def test_a_spec_with_an_unknown_column_is_rejected(spark, odd_dir, tmp_path):
+    from roomcast.operators.features import FeatureLookup, FeatureSpec, load_spec, save_spec
+
+    path = f"{odd_dir}/prediction_changes.parquet"
+    with pytest.raises(ValueError, match="mood"):
+        save_spec(spark, str(tmp_path), "bad", FeatureSpec([FeatureLookup(path, ("mood",))]))
+    spec = FeatureSpec([FeatureLookup(path, ("avg_price_per_room",))])
+    save_spec(spark, str(tmp_path), "good", spec)
+    assert load_spec(spark, str(tmp_path), "good") == spec
