@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomcast.functions.columns import utc_day
+
 VERSION = "_commit_version"
 TIMESTAMP = "_commit_timestamp"
 CHANGE = "_change_type"
@@ -161,3 +163,30 @@ def flip_counts(changes: DataFrame, key: str, flag: str) -> DataFrame:
 def replayed_rows(changes: DataFrame) -> DataFrame:
     """Groups of two or more identical change rows (null equals null), with ``copies``."""
     return changes.groupBy(*changes.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
+def daily_quality(changes: DataFrame, labels: DataFrame, key: str, flag: str, label: str) -> DataFrame:
+    """How well the live rows' 0/1 ``flag`` matched ``label`` at the end of each UTC day with changes.
+
+    A key's state changes a few times, so it is counted as differences: what a day's change adds, less what the state
+    before it had added.  Summed over the days so far they give each day's totals, in one pass over the feed.
+    Returns ``day, rows`` (live keys with a label), ``accuracy`` (null without rows) and ``precision`` (0 if none is flagged).
+    """
+    state = F.struct(F.col(VERSION).alias("version"), change_rank().alias("rank"), F.col(flag).alias("flag"))
+    per_day = changes.where(F.col(CHANGE).isin(*STATE_CHANGES)).groupBy(key, utc_day(TIMESTAMP).alias("day")).agg(F.max(state).alias("_s"))
+    so_far = Window.partitionBy(key).orderBy("day")      # over one row per day
+    known = per_day.join(labels.select(key, F.col(label).alias("_label")), key).withColumn("_s", F.max("_s").over(so_far))
+    known = known.withColumn("_before", F.lag("_s").over(so_far))
+
+    def counts(s: str) -> dict[str, Column]:
+        live, flagged = F.col(f"{s}.rank") == 1, F.col(f"{s}.flag") == 1
+        return {"rows": live, "right": live & (F.col(f"{s}.flag") == F.col("_label")), "flagged": live & flagged,
+                "hits": live & flagged & (F.col("_label") == 1)}
+
+    now, before = counts("_s"), counts("_before")
+    moved = known.groupBy("day").agg(*[(F.count_if(now[c]) - F.count_if(before[c])).alias(c) for c in now])
+    days = changes.select(utc_day(TIMESTAMP).alias("day")).distinct().join(moved, "day", "left")
+    until = Window.orderBy("day")                        # over one row per day
+    total = days.select("day", *[F.coalesce(F.sum(c).over(until), F.lit(0)).cast("long").alias(c) for c in now])
+    return total.select("day", "rows", F.try_divide("right", "rows").alias("accuracy"),
+                        F.coalesce(F.try_divide("hits", "flagged"), F.lit(0.0)).alias("precision"))

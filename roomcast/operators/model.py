@@ -24,6 +24,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
@@ -51,7 +52,7 @@ class ModelConfig:
     test_size: float = 0.2
     seed: int = 42
     max_bins: int = 256              # split points tried per continuous input
-    min_leaf_share: float = 0.2      # least share of the training rows in a leaf; chosen on held-back training rows
+    min_gain: float = 0.003          # least drop of the squared error by a split; chosen on held-back training rows
     cache_node_ids: bool = False     # pays off for deep trees walked by very many rows
 
     @property
@@ -155,7 +156,7 @@ def build_pipeline(config: ModelConfig, vocab: dict[str, list[str | None]], stat
             stepSize=config.eta,
             seed=config.seed,
             maxBins=config.max_bins,
-            minWeightFractionPerNode=config.min_leaf_share,
+            minInfoGain=config.min_gain,
             cacheNodeIds=config.cache_node_ids,
             checkpointInterval=10,
         )
@@ -177,16 +178,21 @@ def data_fingerprint(df: DataFrame) -> tuple[int, str]:
     return int(row["n"]), str(row["h"])
 
 
-def fit_classifier(train: DataFrame, config: ModelConfig, n_rows: int | None = None) -> tuple[PipelineModel, dict]:
+def fit_classifier(train: DataFrame, config: ModelConfig) -> tuple[PipelineModel, dict]:
     """Fit vocabularies and scaler on ``train`` only, then the boosted trees."""
-    spark = train.sparkSession
-    ensure_checkpoint_dir(spark)
-    data = training_input(train, config)
-    if n_rows is None:
-        n_rows = data.count()
+    data = training_input(train, config).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(data, config, data.count())
+    finally:
+        data.unpersist()
+
+
+def _fit(data: DataFrame, config: ModelConfig, n_rows: int) -> tuple[PipelineModel, dict]:
+    """Fit on prepared training rows, which are read several times."""
+    ensure_checkpoint_dir(data.sparkSession)
     vocab, stats = fit_preprocessing(data, list(config.cat_features), config.numeric_inputs)
     pipeline = build_pipeline(config, vocab, stats)
-    model = pipeline.fit(data.repartition(spark.sparkContext.defaultParallelism))    # every core takes a share
+    model = pipeline.fit(data.repartition(data.sparkSession.sparkContext.defaultParallelism))    # every core takes a share
     info = {
         "vocabulary": {c: vocab[c] for c in config.cat_features},
         "scaler": {c: [stats.n.get(c), stats.mean.get(c), stats.std.get(c)] for c in config.numeric_inputs},
@@ -242,12 +248,14 @@ class ModelRegistry:
         matches = [m for m in self.versions(name) if m.get("fingerprint") == fingerprint]
         return matches[-1] if matches else None
 
-    def register(self, name: str, model: PipelineModel, meta: dict) -> RegisteredModel:
+    def register(self, name: str, model: PipelineModel, meta: dict, path: str | None = None) -> RegisteredModel:
+        """Save a model as the next version of ``name``; with ``path`` the version refers to files saved there before."""
         with self._lock:
             existing = self.versions(name)
             version = (existing[-1]["version"] + 1) if existing else 1
-            path = f"{self.root}/{name}/{version}/model"
-            model.write().overwrite().save(path)
+            if path is None:
+                path = f"{self.root}/{name}/{version}/model"
+                model.write().overwrite().save(path)
             record = dict(meta, name=name, version=version, path=path,
                           registered_at=datetime.now(timezone.utc).isoformat())
             self.spark.createDataFrame([(json.dumps(record, sort_keys=True, default=str),)], "value string") \
@@ -293,23 +301,26 @@ def ensure_model(registry: ModelRegistry, name: str, train: DataFrame, config: M
 
     ``train`` holds labelled training rows (engineered inputs already present or derivable).
     """
-    data = training_input(train, config)
-    n_rows, row_hash = data_fingerprint(data)
-    fp = model_fingerprint(config, n_rows, row_hash, extra)
-    with _fit_locks_guard:
-        lock = _fit_locks.setdefault(fp, threading.Lock())
-    with lock:
-        found = registry.find(name, fp)
-        if found is not None:
-            return registry.load(name, found["version"])
-        model, info = fit_classifier(train, config, n_rows)
-        record = dict(meta or {})
-        record.update(
-            fingerprint=fp,
-            config=asdict(config),
-            params=config.params(),
-            model_type="GBTClassifier",
-            train_rows=n_rows,
-            preprocessing=info,
-        )
-        return registry.register(name, model, record)
+    data = training_input(train, config).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_rows, row_hash = data_fingerprint(data)
+        fp = model_fingerprint(config, n_rows, row_hash, extra)
+        with _fit_locks_guard:
+            lock = _fit_locks.setdefault(fp, threading.Lock())
+        with lock:
+            found = registry.find(name, fp)
+            if found is not None:
+                return registry.load(name, found["version"])
+            model, info = _fit(data, config, n_rows)
+            record = dict(meta or {})
+            record.update(
+                fingerprint=fp,
+                config=asdict(config),
+                params=config.params(),
+                model_type="GBTClassifier",
+                train_rows=n_rows,
+                preprocessing=info,
+            )
+            return registry.register(name, model, record)
+    finally:
+        data.unpersist()

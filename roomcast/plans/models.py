@@ -15,14 +15,17 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.functions.columns import label_flag, utc_day
 from roomcast.operators.cleaning import clean_bookings, current_loads
-from roomcast.operators.features import FeatureSpec, apply_spec, write_feature_table
-from roomcast.operators.keys import require_primary_key
+from roomcast.operators.changes import CHANGE, VERSION
+from roomcast.operators.features import FeatureSpec, apply_spec, keyed_changes, write_feature_table
+from roomcast.operators.history import RecordedTable
 from roomcast.operators.metrics import binary_metrics
 from roomcast.operators.model import (
     ModelConfig,
@@ -30,6 +33,7 @@ from roomcast.operators.model import (
     RegisteredModel,
     data_fingerprint,
     ensure_model,
+    fit_classifier,
     predicted_class,
     read_model_configs,
 )
@@ -38,8 +42,9 @@ from roomcast.operators.split import train_test_split
 from roomcast.plans.loads import LOOKED_UP, engineered_spec, feature_table_rows, training_base
 from roomcast.plans.requests import counted_records, scoring_log
 from roomcast.session import models_root, new_run_dir, workspace_root
-from roomcast.sources.schemas import KEY, PREDICTIONS, TARGET
-from roomcast.sources.tables import max_value, path_exists, read_path, read_table, replace_table
+from roomcast.sources.schemas import KEY, PREDICTION_VALUES, PREDICTIONS, TARGET
+from roomcast.sources.tables import max_value, path_exists, read_path, read_table
+from roomcast.streaming.sync import KeyedCopy
 
 MODEL_PREFIX = "cancellation_"
 
@@ -175,7 +180,7 @@ def _train_and_record(spark: SparkSession, data_dir: str, config_name: str) -> D
     train_rows = int(reg.meta.get("train_rows", 0))
     metrics = {"accuracy": m.get("accuracy"), "precision": m.get("precision"), "test_rows": m.get("rows"), "train_rows": train_rows}
     # Save the fitted preprocessing and trees together as a new numbered version with its record.
-    saved = registry(spark).register(reg.name, reg.model, dict(reg.meta, metrics=metrics))
+    saved = registry(spark).register(reg.name, reg.model, dict(reg.meta, metrics=metrics), reg.path)
     row = (
         config_name, train_rows, int(m.get("rows") or 0), m.get("accuracy"), m.get("precision"),
         float(cfg.eta), int(cfg.n_estimators), int(cfg.max_depth), saved.meta.get("dataset_version"),
@@ -214,22 +219,82 @@ def score_with_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(score_with_spec(spark, reloaded, rows)).select(KEY, "label", "predicted_booking_status")
 
 
+def published_columns(scored: DataFrame, *more: str) -> DataFrame:
+    """The columns of the predictions table, in their types, from scored load rows."""
+    return scored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PREDICTIONS.fields], *more)
+
+
 def publish_predictions_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score all current loads with a saved model version and publish the keyed predictions table."""
+    """Score all current loads with a saved model version and publish the keyed predictions table, recording its changes."""
     out_dir = out_dir or new_run_dir(spark, "publish_predictions_table")
     reg = fit_on_loads(spark, data_dir, "basic")
     model = registry(spark).load(reg.name, reg.version, from_storage=True)
-    scored = predicted_class(model.model, loads_current(spark, data_dir))
-    table = scored.select(*[F.col(f.name).cast(f.dataType) for f in PREDICTIONS.fields])
-    require_primary_key(table, [KEY])
-    path = f"{out_dir}/booking_predictions"
-    replace_table(
-        table, path,
-        properties={"primary_key": KEY, "description": f"cancellation predictions of model {model.name} version {model.version}"},
-    )
-    spark.createDataFrame([(model.name, model.version, path)], "model string, version int, path string") \
-        .coalesce(1).write.mode("append").parquet(f"{out_dir}/_changes")
-    return read_path(spark, path, PREDICTIONS)
+    table = RecordedTable(spark, f"{out_dir}/booking_predictions", KEY, PREDICTION_VALUES,
+                          f"cancellation predictions of model {model.name} version {model.version}")
+    return table.replace_latest(published_columns(predicted_class(model.model, loads_current(spark, data_dir))))
+
+
+def refresh_published_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the published predictions up to the newest load, scoring only bookings that are new or whose inputs changed.
+
+    The model is that of the load before.  Returns the row changes, which are also appended to ``<out_dir>/changes``
+    under the newest load's number; the keyed table is ``<out_dir>/booking_predictions``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "refresh_published_predictions")
+    last_two = read_table(spark, data_dir, "booking_loads").select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()
+    if len(last_two) < 2:
+        raise ValueError("a refresh needs an earlier load that the table was published from")
+    new, old = (r["batch_id"] for r in last_two)
+    reg = fit_on_loads(spark, data_dir, "basic", old)
+    model = registry(spark).load(reg.name, reg.version, from_storage=True).model
+    cfg = configs(spark, data_dir)["basic"]
+    inputs = [*cfg.cat_features, *cfg.numeric_inputs]
+    published = KeyedCopy(spark, f"{out_dir}/booking_predictions", KEY, PREDICTION_VALUES)
+
+    def record(changes: DataFrame, version: int) -> DataFrame:
+        path = f"{out_dir}/changes/{VERSION}={version}"
+        changes.write.mode("overwrite").parquet(path)
+        stored = read_path(spark, path, changes.schema)
+        published.apply(stored.withColumn(VERSION, F.lit(version).cast("long")))
+        return stored
+
+    before, after = loads_current(spark, data_dir, old), loads_current(spark, data_dir, new)
+    if not published.table.commits():
+        record(published_columns(predicted_class(model, before)).withColumn(CHANGE, F.lit("insert")), old)
+    changed = keyed_changes(before, after, KEY, inputs, CHANGE)
+    fresh = F.col(CHANGE).isin("insert", "update_postimage")
+    scored = published_columns(predicted_class(model, changed.where(fresh)), CHANGE)
+    # What the table held is read from it, not scored again.
+    kept = published.live().join(changed.where(~fresh).select(KEY, CHANGE), KEY).select(scored.columns)
+    return record(scored.unionByName(kept), new)
+
+
+REGULARISATIONS = (0.0, 0.001, 0.003)    # least gain of a split; 0 is no regularisation
+
+
+def tune_basic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose how much a split must gain on held-back training rows, then refit the choice and test it once.
+
+    Bookings whose key hashes into three sixteenths are held back, so the choice is the same on every run.
+    """
+    cfg = configs(spark, data_dir)["basic"]
+    cur = loads_current(spark, data_dir)
+    held_back = F.md5(F.concat(F.lit("42:"), KEY)).substr(1, 1) < "3"
+    train = cur.where(F.col("split") == "train")
+    fitted = _fit_many(spark, data_dir, [(fit_classifier, train.where(~held_back), replace(cfg, min_gain=g)) for g in REGULARISATIONS])
+    results = [_metrics_row(predicted_class(model, train.where(held_back))) for model, _ in fitted]
+    accuracy = [m.get("accuracy") or 0.0 for m in results]
+    best = accuracy.index(max(accuracy))
+    meta = {"config_name": "basic", "dataset_version": dataset_version(spark, data_dir), "input_signature": input_signature(spark, data_dir)}
+    chosen = ensure_model(registry(spark), MODEL_PREFIX + "basic", train, replace(cfg, min_gain=REGULARISATIONS[best]), meta,
+                          extra={"loads_up_to": None})
+    test = _metrics_row(predicted_class(chosen.model, cur.where(F.col("split") == "test")))
+    registry(spark).register(chosen.name, chosen.model, dict(
+        chosen.meta, settings={"min_gain": REGULARISATIONS[best]}, metrics={"validation_accuracy": accuracy[best], "test_accuracy": test.get("accuracy")}), chosen.path)
+    rows = [(i, f"least gain of a split {g}", int(m.get("rows") or 0), m.get("accuracy"), i == best, test.get("accuracy") if i == best else None)
+            for i, (g, m) in enumerate(zip(REGULARISATIONS, results))]
+    return spark.createDataFrame(
+        rows, "candidate int, settings string, validation_rows bigint, validation_accuracy double, chosen boolean, test_accuracy double")
 
 
 def _fit_many(spark: SparkSession, data_dir: str, tasks: list) -> list:
@@ -257,6 +322,17 @@ def compare_config_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed cancellation shares of the test rows, in ten bands of the predicted probability."""
+    reg = fit_on_loads(spark, data_dir, "basic")
+    scored = _labelled(reg.model.transform(_test_rows(spark, data_dir))).select(
+        "label", vector_to_array("probability")[1].alias("probability"))
+    per_band = scored.groupBy(F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"), F.avg("label").alias("cancelled_share"))
+    bands = spark.range(10).select(F.col("id").cast("int").alias("band"))
+    return bands.join(per_band, "band", "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic model's holdout accuracy and precision per market segment."""
     reg = fit_on_loads(spark, data_dir, "basic")

@@ -18,6 +18,7 @@ CASES = [
     (C.replayed_change_rows, C.REPLAYED_CHANGE_ROWS_SQL),
     (C.prediction_flip_counts, C.PREDICTION_FLIP_COUNTS_SQL),
     (C.change_feed_consistency, C.CHANGE_FEED_CONSISTENCY_SQL),
+    (C.daily_prediction_quality, C.DAILY_PREDICTION_QUALITY_SQL),
     (C.lookup_booking_features, C.LOOKUP_BOOKING_FEATURES_SQL),
     (C.sync_online_predictions, C.SYNC_ONLINE_PREDICTIONS_SQL),
 ]

@@ -122,3 +122,65 @@ def test_feature_spec_round_trip_scores_rows_without_features(spark, odd_dir, tm
     assert built.count() == rows.count()
     assert set(LOOKED_UP + ["no_of_nights"]) <= set(built.columns)
     assert "split" not in built.columns
+
+
+@pytest.fixture(scope="module")
+def quick_dir(spark, sf_tiny, tmp_path_factory):
+    """The small tables with a configuration of few trees, so that whole jobs can be tested."""
+    folder = tmp_path_factory.mktemp("quick")
+    for name in ("bookings", "booking_loads"):
+        (folder / f"{name}.parquet").symlink_to(f"{sf_tiny}/{name}.parquet")
+    configs = spark.read.parquet(f"{sf_tiny}/model_configs.parquet")
+    configs.withColumn("n_estimators", F.lit(4)).withColumn("max_depth", F.lit(3)).write.parquet(str(folder / "model_configs.parquet"))
+    return str(folder)
+
+
+def test_depth_matters(spark, sf_small):
+    from dataclasses import replace
+
+    train = current(spark, sf_small).where("split = 'train'")
+    nodes = {}
+    for depth in (6, 10):
+        model, _ = fit_classifier(train, replace(SMALL, n_estimators=3, max_depth=depth))
+        nodes[depth] = model.stages[-1].totalNumNodes
+    assert nodes[10] > nodes[6] > 3 * 15
+
+
+def test_refresh_scores_what_changed_and_records_it(spark, quick_dir, tmp_path):
+    from roomcast.plans import models as M
+    from roomcast.sources.schemas import KEY, PREDICTION_VALUES
+    from roomcast.streaming.sync import KeyedCopy
+    from tests.compare import spark_rows
+
+    got = M.refresh_published_predictions(spark, quick_dir, str(tmp_path))
+    model = M.fit_on_loads(spark, quick_dir, "basic", 3).model
+    inputs = [*SMALL.num_features, *SMALL.cat_features]
+    old, new = ({r[KEY]: r.asDict() for r in M.published_columns(predicted_class(model, rows), F.struct(*inputs).alias("inputs")).collect()}
+                for rows in (current(spark, quick_dir, 3), current(spark, quick_dir)))
+    want = []
+    for key in old.keys() | new.keys():
+        before, after = old.get(key), new.get(key)
+        if before and after and before["inputs"] != after["inputs"]:
+            want += [(before, "update_preimage"), (after, "update_postimage")]
+        elif not (before and after):
+            want.append((before or after, "delete" if before else "insert"))
+    assert {c for _, c in want} >= {"insert", "update_preimage"}
+    assert sorted(map(str, got.collect())) == sorted(
+        str(spark_row) for spark_row in spark.createDataFrame([(*[r[c] for c in (KEY, *PREDICTION_VALUES)], c) for r, c in want], got.schema).collect())
+    table = KeyedCopy(spark, str(tmp_path / "booking_predictions"), KEY, PREDICTION_VALUES)
+    assert spark_rows(table.live()) == spark_rows(M.published_columns(predicted_class(model, current(spark, quick_dir))))
+
+
+def test_tuning_and_calibration(spark, quick_dir):
+    from roomcast.plans import models as M
+
+    rows = M.tune_basic_model(spark, quick_dir).orderBy("candidate").collect()
+    best = max(rows, key=lambda r: (r["validation_accuracy"], -r["candidate"]))
+    assert len(rows) == 3 and [r["chosen"] for r in rows] == [r is best for r in rows]
+    assert [r["test_accuracy"] is not None for r in rows] == [r is best for r in rows]
+    held_back = current(spark, quick_dir).where("split = 'train' AND substr(md5('42:' || Booking_ID), 1, 1) IN ('0', '1', '2')").count()
+    assert {r["validation_rows"] for r in rows} == {held_back}
+    bands = M.prediction_calibration(spark, quick_dir).orderBy("band").collect()
+    assert [b["band"] for b in bands] == list(range(10))
+    assert sum(b["rows"] for b in bands) == current(spark, quick_dir).where("split = 'test'").count()
+    assert all(b["rows"] == 0 or b["band"] / 10 <= b["mean_probability"] <= (b["band"] + 1) / 10 for b in bands)
