@@ -4,8 +4,10 @@ A sketch takes the few smallest hashes of a document's five-word runs, each
 labelled with its occurrence number, and keeps them in text order.  Two texts
 share a sketch only if they hold the same runs in the same order, which follows
 edit similarity more closely than plain set similarity.  Documents that share a
-sketch are compared with the smallest document of that bucket by a banded
-alignment of their words, and verified links are joined into classes.
+sketch are first compared with the smallest document of that bucket by a banded
+alignment of their words.  Where a bucket still holds several classes, its members
+are compared across these classes within tasks of bounded size, which join classes
+as they find matches and return only the joining links.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ RUN = 5            # words per run
 SKETCHES = 20      # independent sketches per document
 KEPT = 4           # runs kept per sketch
 SIMILARITY = 0.8   # least share of words that align
-OUTLINE = 2048     # bits of a document's outline
-BLOCK = 1000       # members of a bucket that are compared with as many others in one go
-MORE_PAIRS = 16    # growth of the number of pairs per two classes from one comparison to the next
+OUTLINE = 16384    # bits of a document's outline
+BLOCK = 400        # members of a bucket that are compared with as many others in one task
+BLOCK_WORDS = 2_000_000    # words that these members hold together
 
 
 def with_occurrence(values: np.ndarray) -> np.ndarray:
@@ -70,46 +72,50 @@ def order_sketches(words: np.ndarray, run: int = RUN, sketches: int = SKETCHES,
 def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
     """Word edit distance of two sequences, or None if it exceeds ``limit``.
 
-    Follows the furthest reach on all diagonals of the band at once, so near copies cost little.
+    Only cells at most ``limit`` places off the diagonal are followed, in a narrow band first where few edits are likely.
     """
-    n, m = len(a), len(b)
-    if abs(n - m) > limit:
+    if abs(len(a) - len(b)) > limit:
         return None
-    _, na = np.unique(np.concatenate([a, b]), return_inverse=True)
-    shared = np.minimum(np.bincount(na[:n], minlength=n + m), np.bincount(na[n:], minlength=n + m)).sum()
-    if max(n, m) - shared > limit:
+    both, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    shared = np.minimum(*(np.bincount(x, minlength=len(both)) for x in (at[:len(a)], at[len(a):]))).sum()
+    least = max(len(a), len(b)) - int(shared)
+    if least > limit:
         return None
-    na = na.astype(np.uint64) + np.uint64(3)
-
-    def strides(words: np.ndarray, end: int) -> Iterator[np.ndarray]:
-        """The runs of 16 words from each place on, then the single words; ``end`` matches nothing."""
-        for length in (16, 1):
-            at = np.arange(max(0, len(words) - length + 1))
-            runs = run_hashes(words, at, at + length) if length > 1 else words
-            yield np.r_[runs, np.full(len(words) + 1 - len(runs), end, dtype=np.uint64)]
-
-    compared = list(zip((16, 1), strides(na[:n], 1), strides(na[n:], 2)))
-    # Diagonals that a path within the limit can touch, and one more on either side.
-    k = np.arange(-((limit - m + n) // 2) - 1, (limit + m - n) // 2 + 2)
-    middle = -int(k[0])
-
-    def slide(i: np.ndarray, k: np.ndarray) -> np.ndarray:
-        for length, x, y in compared:
-            going = np.flatnonzero(i >= 0)
-            while len(going):
-                going = going[x[i[going]] == y[i[going] + k[going]]]
-                i[going] += length
-        return i
-
-    reach = np.full(len(k), -n - m - 2)
-    reach[middle] = slide(np.array([0]), np.array([0]))[0]
-    for d in range(limit + 1):
-        if reach[middle + m - n] == n:
-            return d
-        lo, hi = max(1, middle - d - 1), min(len(k) - 1, middle + d + 2)
-        i = np.maximum(reach[lo - 1:hi - 1], np.maximum(reach[lo:hi], reach[lo + 1:hi + 1]) + 1)
-        reach[lo:hi] = slide(np.minimum(i, np.minimum(n, m - k[lo:hi])), k[lo:hi])
-    return None
+    rows, columns = at[:len(a)].tolist(), at[len(a):].tolist()
+    band = min(limit, max(abs(len(a) - len(b)), 2 * least) + 16)
+    while True:
+        d = _distance_within(rows, columns, band)
+        if d <= band or band == limit:
+            return d if d <= limit else None
+        band = min(limit, 4 * band)
+
+
+def _distance_within(a: list[int], b: list[int], band: int) -> int:
+    """Edit distance if it is at most ``band``, else some larger number.
+
+    One bit per row of the band says whether the table rises or falls there; a whole column is one step on integers
+    (bit-parallel dynamic programming).  The band moves down a row with every column.  Rows above the
+    first and below the last word match nothing.
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(a, band + 1):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << 2 * band + 1) - 1
+    rises, falls, last = every >> band << band, 0, 1 << 2 * band     # of the rows that the next column holds
+    below = len(b) + band - len(a)      # rows between the last word and the end of the band in the last column
+    lowest = band                       # value at the band's lower end, which never falls
+    for j, word in enumerate(b, 1):
+        equal = places.get(word, 0) >> j & every
+        level = ((equal & rises) + rises ^ rises | equal | falls) & every
+        if not level & last:
+            lowest += 1
+            if lowest - below > band:
+                return lowest - below
+        right_up, right_down = falls | every & ~(level | rises), level & rises
+        level >>= 1
+        rises, falls = right_down | every & ~(level | right_up), level & right_up
+    tail = (1 << below) - 1 << 2 * band - below
+    return lowest - (rises & tail).bit_count() + (falls & tail).bit_count()
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray, floor: float = SIMILARITY) -> float:
@@ -128,17 +134,16 @@ def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc, text in zip(batch["id"], batch["text"]):
             words = hashes.of(text)
             if len(words):
-                whole = np.frombuffer(words.tobytes(), dtype=np.uint64)
-                a, b = (int(mix(whole + np.uint64(s)).dot(mix(np.arange(len(whole), dtype=np.uint64) + np.uint64(s))))
+                a, b = (int(mix(words + np.uint64(s)).dot(mix(np.arange(len(words), dtype=np.uint64) + np.uint64(s))))
                         for s in (1, 2))
-                rows.append((doc, f"{len(words)}:{a:x}:{b:x}", order_sketches(words).view(np.int64)))
-        yield pd.DataFrame(rows, columns=["id", "same", "sketch"])
+                rows.append((doc, f"{len(words)}:{a:x}:{b:x}", len(words), words.tobytes(), order_sketches(words).view(np.int64)))
+        yield pd.DataFrame(rows, columns=["id", "same", "n_words", "words", "sketch"])
 
 
 def _align_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
     for batch in batches:
-        score = [alignment_similarity(hashes.of(a), hashes.of(b)) for a, b in zip(batch["text_a"], batch["text_b"])]
+        score = [alignment_similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                 for a, b in zip(batch["words_a"], batch["words_b"])]
         yield pd.DataFrame({"leader": batch["leader"], "id": batch["id"], "similarity": score})
 
 
@@ -149,54 +154,65 @@ def outline(words: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _outline_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
-    for batch in batches:
-        words = [hashes.of(t) for t in batch["text"]]
-        yield pd.DataFrame({"id": batch["id"], "n_words": [len(w) for w in words], "outline": [outline(w) for w in words]})
-
+def _join_classes(met: pd.DataFrame) -> pd.DataFrame:
+    """Links that join classes, found by comparing the visitors of a block with its residents, likely matches first.
 
-def _possible_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of members in different classes that may match, with the least number of edits between them."""
-    for batch in batches:
-        found = [(np.zeros(0, dtype=np.int64),) * 3]
-        for columns in zip(*(batch[c] for c in ("id", "class_id", "n_words", "block", "outline"))):
-            order = np.argsort(columns[1], kind="stable")
-            ids, classes, lengths, blocks = (np.asarray(c)[order] for c in columns[:4])
-            bits = np.frombuffer(b"".join(columns[4]), dtype=np.uint64).reshape(len(ids), -1)[order]
-            within = blocks.min() == blocks.max()
-            for i, end in enumerate(np.searchsorted(classes, classes, side="right")):
-                if end == len(ids):
-                    break
-                apart = np.maximum(np.bitwise_count(bits[i] & ~bits[end:]).sum(axis=1, dtype=np.int64),
-                                   np.bitwise_count(bits[end:] & ~bits[i]).sum(axis=1, dtype=np.int64))
-                apart = np.maximum(apart, abs(lengths[end:] - lengths[i]))
-                limit = (1 - SIMILARITY) * np.maximum(lengths[end:], lengths[i]) + 1e-9
-                hit = np.flatnonzero((apart <= limit) & (within | (blocks[end:] != blocks[i])))
-                if len(hit):
-                    other = ids[end + hit]
-                    found.append((np.minimum(other, ids[i]), np.maximum(other, ids[i]), apart[hit]))
-        yield pd.DataFrame(dict(zip(("leader", "id", "apart"), map(np.concatenate, zip(*found)))))
-
-
-def _possible_pairs(members: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no class and may match: ``leader``, ``id`` and ``apart``.
-
-    ``members`` has ``part, value, id, class_id``.  Large buckets are dealt in blocks, and every block meets every other.
+    A pair is left to the first part of the sketch that both share, and pairs with the bucket's leader are known already.
+    """
+    met = met[met["id"] != met["leader"]].sort_values("id")
+    part = int(met["part"].iloc[0]) if len(met) else 0
+    words = [np.frombuffer(w, np.uint64) for w in met["words"]]
+    ids, classes, lengths, outside = (met[c].to_numpy() for c in ("id", "class_id", "n_words", "outside"))
+    visitors, residents = np.flatnonzero(met["visiting"]), np.flatnonzero(~met["visiting"])
+    pairs = []
+    if len(visitors) and len(residents):
+        bits = np.stack([np.frombuffer(outline(w), np.uint64) for w in words])
+        earlier = np.stack(met["sketch"].to_list())[:, :part]
+        there = bits[residents]
+        for i in visitors:
+            new = (classes[residents] != classes[i]) & (~outside[residents] | (ids[residents] < ids[i]))
+            new &= ~(earlier[residents] == earlier[i]).any(axis=1)
+            apart = np.maximum(np.bitwise_count(bits[i] & ~there).sum(axis=1, dtype=np.int64),
+                               np.bitwise_count(there & ~bits[i]).sum(axis=1, dtype=np.int64))
+            longest = np.maximum(lengths[residents], lengths[i])
+            for at in np.flatnonzero(new & (apart <= (1 - SIMILARITY) * longest + 1e-9)):
+                pairs.append((apart[at] / longest[at], i, residents[at]))
+    parent = {c: c for c in classes.tolist()}
+
+    def root(c: int) -> int:
+        while parent[c] != c:
+            parent[c] = c = parent[parent[c]]
+        return c
+
+    for _, i, j in sorted(pairs):
+        a, b = sorted((root(int(classes[i])), root(int(classes[j]))))
+        if a != b and alignment_similarity(words[i], words[j]) >= SIMILARITY:
+            parent[b] = a
+    return pd.DataFrame([(root(c), c) for c in parent if root(c) != c], columns=["a", "b"], dtype="int64")
+
+
+def _links_across_classes(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Links ``a, b`` between classes that share a bucket: all pairs of its members in different classes are decided.
+
+    ``members`` has ``part, value, id, n_words, class_id``.  Members outside a bucket's largest class visit all of its
+    blocks.  All others stay in their own block, which is stored once per block of visitors.
     """
-    mixed = members.groupBy("part", "value").agg(F.count("*").alias("n"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
-    mixed = staged(mixed.where("n > 2 AND a != b").select("part", "value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")),
-                   "near-duplicates")    # of two members, one was the leader of the other
-    members = staged(members.join(mixed, ["part", "value"]), "near-duplicates")
-    outlines = bodies.join(members.select("id").distinct(), "id", "left_semi").mapInPandas(
-        _outline_batches, "id long, n_words long, outline binary")
-    dealt = members.join(staged(outlines, "near-duplicates"), "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["id", "class_id", "n_words", "block", "outline"]
-    met = dealt.groupBy("part", "value", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(
-        F.collect_list(F.struct(*columns)).alias("m"))    # about two blocks at most
-    return met.select(*[F.col(f"m.{c}").alias(c) for c in columns]).mapInPandas(
-        _possible_batches, "leader long, id long, apart long").distinct()
+    by_class = members.groupBy("part", "value", "class_id").agg(
+        F.count("*").alias("n"), F.sum("n_words").alias("w"), F.min("id").alias("leader"))
+    mixed = by_class.groupBy("part", "value").agg(
+        F.sum("n").alias("n"), F.sum("w").alias("w"), F.min("leader").alias("leader"), F.count("*").alias("classes"),
+        F.max(F.struct("n", "class_id")).alias("largest")).where("n > 2 AND classes > 1")    # of two, one was the leader
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("w") / BLOCK_WORDS)).cast("int")
+    mixed = mixed.select("part", "value", "leader", F.col("largest.class_id").alias("largest"), blocks.alias("blocks"),
+                         F.ceil(blocks * (1 - F.col("largest.n") / F.col("n"))).cast("int").alias("groups"))
+    dealt = members.join(staged(mixed, "near-duplicates"), ["part", "value"]).withColumn("outside", F.expr("class_id != largest"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    place = lambda x, y, visiting: F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"), F.lit(visiting).alias("visiting"))
+    stays = F.transform(every("groups"), lambda x: place(x, F.pmod(F.xxhash64("id"), "blocks"), False))
+    visits = F.transform(every("blocks"), lambda y: place(F.pmod(F.xxhash64("id", F.lit(1)), "groups"), y, True))
+    dealt = dealt.withColumn("at", F.explode(F.when(F.col("outside"), F.concat(stays, visits)).otherwise(stays)))
+    met = dealt.select("part", "value", "id", "class_id", "leader", "outside", "at.*").join(bodies.hint("merge"), "id")
+    return met.groupBy("part", "value", "x", "y").applyInPandas(_join_classes, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,57 +221,37 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Texts with equal words form one class at once, whatever their number, and only one of
     them takes part in the search.  In each sketch bucket the members are compared with the
     smallest one.  Members that are then still in different classes are compared with each
-    other, the most promising pair of each two classes first, until every pair of a bucket
-    has matched, is in one class or is known to differ.
+    other, until every pair of a bucket has matched, is in one class or is known to differ.
 
     A text that is null or has no word is a class of its own.  Rows with the same id count as
     one document; rows with a null id are left out.  An empty table gives an empty result.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
                                                         F.col(text_col).alias("text"))
-    sketched = staged(texts.mapInPandas(_sketch_batches, "id long, same string, sketch array<long>"), "near-duplicates")
-    one_row = sketched.groupBy("id").agg(F.min(F.struct("same", "sketch")).alias("first"))
-    sketched = staged(one_row.select("id", "first.same", "first.sketch"), "near-duplicates")
-    distinct = staged(
-        sketched.groupBy("same").agg(F.min(F.struct("id", "sketch")).alias("one"))
-        .select("same", F.col("one.id").alias("id"), F.col("one.sketch").alias("sketch")), "near-duplicates")
-    members = distinct.select("id", F.posexplode("sketch").alias("part", "value"))
+    sketched = staged(texts.mapInPandas(
+        _sketch_batches, "id long, same string, n_words long, words binary, sketch array<long>"), "near-duplicates")
+    one_row = staged(sketched.groupBy("id").agg(F.min("same").alias("same")), "near-duplicates")
+    distinct = one_row.groupBy("same").agg(F.min("id").alias("id"))
+    distinct = staged(sketched.drop("words").join(distinct, ["id", "same"], "left_semi").dropDuplicates(["id"]), "near-duplicates")
+    members = distinct.select("id", "n_words", F.posexplode("sketch").alias("part", "value"))
     leaders = members.groupBy("part", "value").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
     leaders = staged(leaders.where("n > 1").drop("n"), "near-duplicates")    # a stored side lets Spark split a large bucket
     met = staged(members.join(leaders, ["part", "value"]), "near-duplicates")
-    bodies = staged(texts.join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near-duplicates")
-
-    def aligned(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(bodies.select(F.col("id").alias("leader"), F.col("text").alias("text_b")), "leader")
-        pairs = pairs.join(bodies.withColumnRenamed("text", "text_a"), "id")
-        return staged(pairs.mapInPandas(_align_batches, "leader long, id long, similarity double"), "near-duplicates")
-
-    scored = aligned(met.where("id != leader").select("leader", "id").distinct())
-    links = scored.where(F.col("similarity") >= SIMILARITY)
-    component = connected_components(links, "leader", "id")
-    classes = component.select(F.col("node").alias("id"), F.col("component").alias("class_id"))
-    members = met.join(classes, "id", "left").select("part", "value", "id", F.coalesce("class_id", "id").alias("class_id"))
-    left, slots = _possible_pairs(members, bodies), 1
-    while True:
-        left = left.join(scored, ["leader", "id"], "left_anti")
-        for end in ("leader", "id"):
-            own = component.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class"))
-            left = left.drop(f"{end}_class").join(own, end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end))
-        left = staged(left.where("leader_class != id_class"), "near-duplicates")
-        if left.isEmpty():
-            break
-        two = [F.least("leader_class", "id_class").alias("a"), F.greatest("leader_class", "id_class").alias("b")]
-        best = left.groupBy(*two, F.pmod(F.xxhash64("leader", "id"), F.lit(slots)).alias("slot")).agg(
-            F.min(F.struct("apart", "leader", "id")).alias("best"))
-        scored = aligned(best.select("best.leader", "best.id"))
-        found = scored.where(F.col("similarity") >= SIMILARITY)
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            component = connected_components(links, "leader", "id")
-        slots *= MORE_PAIRS
-    merged = distinct.join(component, distinct["id"] == component["node"], "left").select(
-        "same", F.coalesce("component", "id").alias("class_id"))
-    classed = sketched.select("id", "same").join(merged, "same").select("id", "class_id")
+    searched = distinct.join(met.select("id").distinct(), "id", "left_semi").select("id", "same")
+    bodies = staged(sketched.join(searched, ["id", "same"], "left_semi").drop("same").dropDuplicates(["id"]), "near-duplicates")
+
+    pairs = met.where("id != leader").select("leader", "id").distinct()
+    for end, words in (("leader", "words_b"), ("id", "words_a")):    # by shuffle at every size
+        pairs = pairs.join(bodies.select(F.col("id").alias(end), F.col("words").alias(words)).hint("merge"), end)
+    scored = staged(pairs.mapInPandas(_align_batches, "leader long, id long, similarity double"), "near-duplicates")
+    first = connected_components(scored.where(F.col("similarity") >= SIMILARITY), "leader", "id").select(
+        F.col("node").alias("id"), F.col("component").alias("class_id"))
+    members = met.join(first, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    across = staged(_links_across_classes(members.drop("leader"), bodies), "near-duplicates")
+    final = connected_components(across, "a", "b").select(F.col("node").alias("class_id"), "component")
+    merged = distinct.select("id", "same").join(first, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    merged = merged.join(final, "class_id", "left").select("same", F.coalesce("component", "class_id").alias("class_id"))
+    classed = one_row.join(merged, "same").select("id", "class_id")
     wordless = texts.select("id").distinct().join(classed, "id", "left_anti").select("id", F.col("id").alias("class_id"))
     return classed.unionByName(wordless).select(F.col("id").alias(id_col), "class_id")
 

@@ -73,6 +73,29 @@ def test_near_duplicates_that_resemble_only_a_late_original(spark):
         assert {r["class_id"] for r in got} == {0}
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)      # so that large buckets are dealt to several tasks
+    r = random.Random(11)
+    shared, texts = prose(50, 160).split(), []
+    for i in range(90):      # copies with so many edits that only some pairs are similar enough
+        copy = list(shared)
+        for at in r.sample(range(160), r.choice((4, 12, 20, 26))):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    hashes = near_duplicates.WordHashes()
+    words = [hashes.of(t) for t in texts]
+    sketches = [near_duplicates.order_sketches(w) for w in words]
+    want = list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if (sketches[a] == sketches[b]).any() and near_duplicates.alignment_similarity(words[a], words[b]) >= 0.8:
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    got = dict(map(tuple, near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()))
+    assert got == dict(enumerate(want))
+    assert 1 < len(set(want)) < 90
+
+
 def test_outlines_never_rule_out_a_match():
     r = random.Random(7)
     for _ in range(100):
