@@ -65,39 +65,40 @@ def sentences(text: str, hashes: WordHashes | None = None) -> list[str]:
     return [text[a:b] for a, b in zip(places, places[1:])]
 
 
-def sentence_runs(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end sentence of the run that starts at each sentence."""
-    _, at, hashed = cut(text or "", hashes)
+def sentence_runs(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the sentences begin and the last one ends, and hash, first and end sentence of the run that starts at each."""
+    places, at, hashed = cut(text or "", hashes)
     first = np.flatnonzero(np.diff(at) > 0)
     end = np.maximum(np.searchsorted(at, at[first] + WORDS), first + SENTENCES)
     first, end = first[end < len(at)], end[end < len(at)]
-    return run_hashes(hashed, at[first], at[end]), first, end
+    return places, run_hashes(hashed, at[first], at[end]).view(np.int64), first, end
 
 
 def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
     for batch in batches:
-        runs = [sentence_runs(t, hashes) for t in batch["text"]]
-        hashed, first, end = (np.concatenate(x) if runs else np.array([]) for x in zip(*runs)) if runs else ([], [], [])
-        yield pd.DataFrame({"run": np.asarray(hashed, dtype=np.uint64).view(np.int64), "first": first, "end": end,
-                            "id": np.repeat(batch["id"].to_numpy(), [len(r[1]) for r in runs])})
+        rows = [sentence_runs(t, hashes) for t in batch["text"]]
+        yield pd.concat([batch[["id"]].reset_index(drop=True), pd.DataFrame(rows, columns=["places", "run", "first", "end"])], axis=1)
+
+
+def without_spans(text: str, places: np.ndarray, spans: list) -> tuple[str, int]:
+    """The text without the sentences that any span covers, and the number of these."""
+    change = np.zeros(len(places), dtype=np.int64)
+    for span in spans:
+        change[span["first"]] += 1
+        change[span["end"]] -= 1
+    gone = np.cumsum(change)[:-1] > 0
+    edges = np.flatnonzero(np.diff(np.r_[True, gone, True]))      # kept stretches begin and end here
+    kept = "".join(text[a:b] for a, b in places[edges].reshape(-1, 2).tolist())
+    return kept, int(gone.sum())
 
 
 def _removal_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
     for batch in batches:
-        rows = []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            parts = sentences(text, hashes) if text else []
-            gone = np.zeros(len(parts) + 1, dtype=np.int64)
-            for span in spans if spans is not None else []:
-                gone[span["first"]] += 1
-                gone[span["end"]] -= 1
-            gone = np.cumsum(gone)[:len(parts)] > 0
-            kept = text if not gone.any() else "".join(p for p, g in zip(parts, gone) if not g)
-            rows.append((kept, len(parts), int(gone.sum())))
-        yield pd.concat([batch[["id"]].reset_index(drop=True),
-                         pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed"])], axis=1)
+        rows = [(text, 0) if spans is None else without_spans(text, places, spans)
+                for text, places, spans in zip(batch["text"], batch["places"], batch["spans"])]
+        yield pd.concat([batch[["id", "n_sentences"]].reset_index(drop=True),
+                         pd.DataFrame(rows, columns=["text", "n_removed"])], axis=1)
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -108,14 +109,19 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ids must be unique.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = staged(texts.mapInPandas(_run_batches, "run long, first int, end int, id long"), "sentence-spans")
+    cuts = staged(texts.mapInPandas(
+        _run_batches, "id long, places array<int>, run array<long>, first array<int>, end array<int>"), "sentence-spans")
+    runs = cuts.select("id", F.inline(F.arrays_zip("run", "first", "end")))
     repeated = runs.groupBy("run").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     repeated = staged(repeated.select("run", F.col("kept.id").alias("kept_id"), F.col("kept.first").alias("kept_first")),
                       "sentence-spans")
     later = runs.join(repeated, "run").where("id != kept_id OR first != kept_first")
     spans = later.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))    # bounded by the text
-    return texts.join(spans, "id", "left").mapInPandas(
-        _removal_batches, "id long, text string, n_sentences int, n_removed int").withColumnsRenamed({"id": id_col, "text": text_col})
+    lost = cuts.select("id", F.size("places").alias("n"), "places").join(spans, "id", "left").select(
+        "id", (F.col("n") - 1).alias("n_sentences"), F.when(F.col("spans").isNotNull(), F.col("places")).alias("places"), "spans")
+    return texts.join(lost, "id").mapInPandas(
+        _removal_batches, "id long, n_sentences int, text string, n_removed int").select(
+        F.col("id").alias(id_col), F.col("text").alias(text_col), "n_sentences", "n_removed")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

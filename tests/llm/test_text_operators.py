@@ -247,6 +247,32 @@ def test_sentence_spans(spark):
     assert "".join(sentence_spans.sentences(passage * 3)) == passage * 3
 
 
+def test_sentence_spans_equal_those_of_a_plain_search(spark):
+    r = random.Random(21)
+    pool = [prose(600 + i, 9) + ".\n" for i in range(25)]
+    texts = ["".join(pool[(at + k) % 25] for k in range(r.randrange(3, 9)) for at in [start]) + prose(900 + i, 30)
+             for i, start in enumerate(r.randrange(25) for _ in range(40))]
+    parts = [sentence_spans.sentences(t) for t in texts]
+    seen, gone = set(), [set() for _ in texts]
+    for doc, sentences in enumerate(parts):
+        words = [s.lower().replace(".", " ").split() for s in sentences]
+        for first in range(len(words)):
+            end = first + sentence_spans.SENTENCES
+            while end < len(words) and sum(map(len, words[first:end])) < sentence_spans.WORDS:
+                end += 1
+            run = tuple(w for s in words[first:end] for w in s)
+            if end > len(words) or len(run) < sentence_spans.WORDS or not words[first]:
+                continue
+            if run in seen:
+                gone[doc].update(range(first, end))
+            seen.add(run)
+    got = {row["doc_id"]: row for row in sentence_spans.remove_repeated_spans(frame(spark, texts)).collect()}
+    for doc, sentences in enumerate(parts):
+        assert got[doc]["text"] == "".join(s for i, s in enumerate(sentences) if i not in gone[doc])
+        assert (got[doc]["n_sentences"], got[doc]["n_removed"]) == (len(sentences), len(gone[doc]))
+    assert any(gone)
+
+
 def test_passages_repeated_within_a_sentence(spark):
     plain = lambda seed, n: prose(seed, n).replace(".", "")
     texts = []
