@@ -31,9 +31,10 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\p{{L}}\p{{N}}.]){OCTET}(?:\.{OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)"
 PHONE = (r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
          r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\p{L}\p{N}])")
-TITLE = r"(?:Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа|Κύριος|Κυρία)\.?"
+SOCIAL = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}]|-\d)"      # US social security numbers
+TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Doctor|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа|Κύριος|Κυρία)\.?"
 PERSON = rf"(?<!\p{{L}}){TITLE} \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?"
-KINDS = {"email": EMAIL, "secret": SECRET, "card": CARD, "address": ADDRESS, "phone": PHONE, "person": PERSON}
+KINDS = {"email": EMAIL, "secret": SECRET, "card": CARD, "address": ADDRESS, "phone": PHONE, "social": SOCIAL, "person": PERSON}
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
 
 
@@ -103,14 +104,14 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _email(value: Column, key: str) -> Column:
-    """Local part and host change; example hosts keep their ending and others get the reserved ``.example``."""
+    """Local part and host change; example hosts keep their ending and others get the reserved ``.test``, so the two never meet."""
     local, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     ending = F.regexp_extract(host, r"(?i)((?:^|\.)example(?:\.(?:com|org|net))?)$", 1)
     rest = F.substring(host, F.lit(1), F.length(host) - F.length(ending))
     new = permuted(local, key + ":email")
-    # A local part of one or two characters may map to itself; a further letter then sets it apart.
-    new = F.when(F.lower(new) == F.lower(local), F.concat(new, F.lit("x"))).otherwise(new)
-    return F.concat(new, F.lit("@"), permuted(rest, key + ":host"), F.when(ending == "", ".example").otherwise(ending))
+    # A local part of one or two characters may map to itself; a sign that no detected address holds then sets it apart.
+    new = F.when(F.lower(new) == F.lower(local), F.concat(new, F.lit("~"))).otherwise(new)
+    return F.concat(new, F.lit("@"), permuted(rest, key + ":host"), F.when(ending == "", ".test").otherwise(ending))
 
 
 def _secret(value: Column, key: str) -> Column:
@@ -142,6 +143,7 @@ def _named(entities: Column) -> Column:
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one detected entity."""
     makers = {"email": _email, "secret": _secret, "card": _card, "address": _address, "person": _person,
+              "social": lambda v, k: permuted(v, k + ":social", [DIGITS]),
               "phone": lambda v, k: F.concat(F.regexp_extract(v, r"^(\+\d{1,3}(?=\D))?", 0), permuted(
                   F.regexp_replace(v, r"^\+\d{1,3}(?=\D)", ""), k + ":phone", [DIGITS]))}
     return reduce(lambda rest, kind: F.when(entity.rlike(f"^(?:{KINDS[kind]})$"), makers[kind](entity, key)).otherwise(rest),
@@ -151,7 +153,7 @@ def surrogate(entity: Column, key: str) -> Column:
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", out: str = "replaced") -> DataFrame:
     """All rows and columns, with surrogates in ``text_col``, and ``out``: an array of ``entity``, ``surrogate``.
 
-    Replaces e-mail and IPv4 addresses, phone and card numbers, credentials and names that follow a title,
+    Replaces e-mail and IPv4 addresses, phone, card and US social security numbers, credentials and names that follow a title,
     and these names wherever else they stand in the same text.
     Texts without such data, empty and null texts stay as they are; a column named ``out`` is replaced.
     The stored result is checked: two entities with one surrogate are an error.

@@ -210,6 +210,16 @@ def test_surrogates(spark):
     assert surrogates.replace_personal_data(many, "key").select("text").distinct().count() == 3000
 
 
+def test_surrogates_of_similar_addresses_differ(spark):
+    # Made-up addresses and numbers.
+    locals_ = [*"abcdeiou", "ax", "ex", "ix", "ox", "ux", "bob"]
+    texts = [f"{name}@{host}" for name in locals_ for host in ("foo.com", "foo.com.example", "foo.com.test", "example.com")]
+    texts += ["Dr Jane Miller", "078-05-1120"]
+    rows = surrogates.replace_personal_data(frame(spark, texts), "key").collect()
+    assert len({r["text"] for r in rows}) == len(texts)
+    assert all(r["text"] != texts[r["doc_id"]] for r in rows)      # it may equal another entity of the same kind
+
+
 def test_surrogates_of_names_without_a_title(spark):
     # Made-up people.
     texts = ["Mr John Smith wrote. Smith then left, said SMITH's friend John to Smithson.", "Smith is free here", "Frau Groß, Groß"]
