@@ -34,7 +34,7 @@ def ngram_counts(text: str) -> np.ndarray:
         kinds, where = np.unique(codes, return_inverse=True)
         letters = np.array([chr(c).isalpha() for c in kinds], dtype=bool)[where]
     codes = np.where(letters, codes, np.uint32(32))
-    codes = codes[np.r_[True, letters[1:] | letters[:-1]]]     # runs of other characters shrink to one blank
+    codes = codes[np.r_[True, letters[1:] | letters[:-1]][:len(codes)]]     # runs of other characters shrink to one blank
     grams, counts = np.zeros(len(codes), dtype=np.uint32), np.zeros(SLOTS, dtype=np.int64)
     for n in range(min(3, len(codes))):
         grams = (grams[:len(codes) - n] * np.uint32(0x9E3779B1)) ^ (codes[n:] * np.uint32(0x85EBCA6B))
