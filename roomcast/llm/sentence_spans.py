@@ -78,7 +78,7 @@ def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
     for batch in batches:
         rows = [sentence_runs(t, hashes) for t in batch["text"]]
-        yield pd.concat([batch[["id"]].reset_index(drop=True), pd.DataFrame(rows, columns=["places", "run", "first", "end"])], axis=1)
+        yield pd.concat([batch[["id", "version"]].reset_index(drop=True), pd.DataFrame(rows, columns=["places", "run", "first", "end"])], axis=1)
 
 
 def without_spans(text: str, places: np.ndarray, spans: list) -> tuple[str, int]:
@@ -105,21 +105,22 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row per document: ``<id_col>``, the remaining ``<text_col>``, ``n_sentences`` and ``n_removed``.
 
     Case and punctuation do not matter for equality.  Repeats within a document count too.  A document that is
-    all repeats ends up with an empty text; null and empty texts stay.  Rows with a null id are left out, and
-    ids must be unique.
+    all repeats ends up with an empty text; null and empty texts stay.  Rows with a null id are left out.
+    Rows with the same id and text count as one document and are treated alike; the same id with another text is another document.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     cuts = staged(texts.mapInPandas(
-        _run_batches, "id long, places array<int>, run array<long>, first array<int>, end array<int>"), "sentence-spans")
-    runs = cuts.select("id", F.inline(F.arrays_zip("run", "first", "end")))
-    repeated = runs.groupBy("run").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    repeated = staged(repeated.select("run", F.col("kept.id").alias("kept_id"), F.col("kept.first").alias("kept_first")),
+        _run_batches, "id long, version long, places array<int>, run array<long>, first array<int>, end array<int>"), "sentence-spans")
+    runs = cuts.select("id", "version", F.inline(F.arrays_zip("run", "first", "end")))
+    repeated = runs.groupBy("run").agg(F.min(F.struct("id", "version", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    repeated = staged(repeated.select("run", "kept"),
                       "sentence-spans")
-    later = runs.join(repeated, "run").where("id != kept_id OR first != kept_first")
-    spans = later.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))    # bounded by the text
-    lost = cuts.select("id", F.size("places").alias("n"), "places").join(spans, "id", "left").select(
-        "id", (F.col("n") - 1).alias("n_sentences"), F.when(F.col("spans").isNotNull(), F.col("places")).alias("places"), "spans")
-    return texts.join(lost, "id").mapInPandas(
+    later = runs.join(repeated, "run").where("struct(id, version, first) != kept")
+    spans = later.groupBy("id", "version").agg(F.collect_list(F.struct("first", "end")).alias("spans"))    # bounded by the text
+    lost = cuts.select("id", "version", F.size("places").alias("n"), "places").dropDuplicates(["id", "version"]).join(
+        spans, ["id", "version"], "left").select("id", "version", (F.col("n") - 1).alias("n_sentences"), F.when(F.col("spans").isNotNull(), F.col("places")).alias("places"), "spans")
+    return texts.join(lost, ["id", "version"]).mapInPandas(
         _removal_batches, "id long, n_sentences int, text string, n_removed int").select(
         F.col("id").alias(id_col), F.col("text").alias(text_col), "n_sentences", "n_removed")
 

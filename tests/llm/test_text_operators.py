@@ -257,6 +257,13 @@ def test_sentence_spans(spark):
     assert "".join(sentence_spans.sentences(passage * 3)) == passage * 3
 
 
+def test_sentence_spans_of_repeated_ids(spark):
+    passage, other = prose(4, 60), prose(5, 60)
+    rows = [(1, passage), (1, passage), (1, other), (2, other + "\n" + passage), (2, None), (None, passage)]
+    got = sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in got) == sorted([(1, passage), (1, passage), (1, other), (2, ""), (2, "")])
+
+
 def test_sentence_spans_equal_those_of_a_plain_search(spark):
     r = random.Random(21)
     pool = [prose(600 + i, 9) + ".\n" for i in range(25)]
