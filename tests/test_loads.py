@@ -52,6 +52,18 @@ def test_one_hot_edge_cases(spark):
     assert list(row[0]) == [0.0, 1.0]
 
 
+def test_one_hot_with_a_large_vocabulary_of_long_texts(spark):
+    """The values are joined, not written into the plan; nulls, unseen values and repeated rows keep their rows."""
+    from roomcast.operators.preprocess import one_hot_encoded
+
+    values = sorted(f"{i:04d}" + "x" * 1000 for i in range(1500))
+    rows = [(1, values[0]), (2, values[-1]), (3, None), (4, "unseen"), (4, "unseen")]
+    df = one_hot_encoded(spark.createDataFrame(rows, "id int, v string"), {"v": [*values, None]})
+    assert len(df._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    assert [(r.id, len(r.v), [i for i, x in enumerate(r.v) if x]) for r in df.orderBy("id").collect()] == [
+        (1, 1501, [0]), (2, 1501, [1499]), (3, 1501, [1500]), (4, 1501, []), (4, 1501, [])]
+
+
 def test_scaler_edge_cases(spark):
     from roomcast.operators.preprocess import fit_scaler, standardised
 
