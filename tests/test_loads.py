@@ -64,6 +64,18 @@ def test_one_hot_with_a_large_vocabulary_of_long_texts(spark):
         (1, 1501, [0]), (2, 1501, [1499]), (3, 1501, [1500]), (4, 1501, []), (4, 1501, [])]
 
 
+def test_feature_arrays_do_not_write_the_vocabulary_into_the_plan(spark, sf_tiny, tmp_path):
+    values = [f"{i:04d}" + "x" * 1000 for i in range(300)]
+    row = spark.read.parquet(sf_tiny + "/booking_loads.parquet").where("split = 'train'").limit(1)
+    many = row.crossJoin(spark.createDataFrame([(v,) for v in values], "v string"))
+    many.withColumn("Booking_ID", F.col("v")).withColumn("room_type_reserved", F.col("v")).withColumn(
+        "booking_status", F.lit("Canceled")).drop("v").write.parquet(str(tmp_path / "booking_loads.parquet"))
+    (tmp_path / "model_configs.parquet").symlink_to(sf_tiny + "/model_configs.parquet")
+    df = L.feature_vectors(spark, str(tmp_path))
+    assert len(df._jdf.queryExecution().analyzed().toString()) < 50_000
+    assert [r.features[1:301].index(1.0) for r in df.orderBy("Booking_ID").collect()] == list(range(300))
+
+
 def test_scaler_edge_cases(spark):
     from roomcast.operators.preprocess import fit_scaler, standardised
 
