@@ -135,6 +135,23 @@ def quick_dir(spark, sf_tiny, tmp_path_factory):
     return str(folder)
 
 
+def test_rare_values_share_an_input_and_still_count(spark):
+    """Width follows the common values; a split can still tell rare values apart, unseen ones are like no value."""
+    n = 4000
+    value = F.when(F.col("id") < 60, F.concat(F.lit("rare "), F.col("id"))).otherwise(F.concat(F.lit("common "), F.col("id") % 3))
+    cancelled = F.when(F.col("id") < 60, F.col("id") % 2 == 0).otherwise(F.col("id") % 10 == 0)
+    rows = spark.range(n).select(F.col("id").cast("string").alias("Booking_ID"), value.alias("market_segment_type"),
+                                 F.when(cancelled, "Canceled").otherwise("Not_Canceled").alias("booking_status"))
+    config = ModelConfig("rare", (), ("market_segment_type",), n_estimators=10, max_depth=4, max_bins=32, min_gain=0.0)
+    model, info = fit_classifier(rows, config)
+    assert len(info["vocabulary"]["market_segment_type"]) == 63
+    assert model.stages[-1].numFeatures == 3 + 2    # 60 rare values in bundles of up to 31
+    scored = predicted_class(model, rows.where("market_segment_type LIKE 'rare%'"))
+    assert scored.where("predicted_booking_status = int(booking_status = 'Canceled')").count() == 60
+    unseen = predicted_class(model, rows.limit(1).withColumn("market_segment_type", F.lit("unseen")))
+    assert unseen.first()["predicted_booking_status"] == 0
+
+
 def test_depth_matters(spark, sf_small):
     from dataclasses import replace
 
