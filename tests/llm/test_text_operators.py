@@ -400,3 +400,15 @@ def test_filtered_records_are_not_decoded():
 def test_base32_sha1(spark):
     got = spark.createDataFrame([("abc",)], "t string").select(warc.base32_sha1(F.col("t"))).first()[0]
     assert got == base64.b32encode(hashlib.sha1(b"abc").digest()).decode()
+
+
+def test_repeated_bytes_are_hashed_in_small_portions():
+    """Each byte hashed takes several numbers of memory, so a task must not take a whole batch at once."""
+    import pandas as pd
+
+    from roomcast.llm.repeated_bytes import _chunks
+
+    batch = pd.DataFrame({"id": range(80), "text": ["x" * 100_000] * 80})
+    portions = [(len(ids), sum(map(len, data))) for ids, data, _ in _chunks(batch)]
+    assert sum(n for n, _ in portions) == 80
+    assert max(size for _, size in portions) <= (2 << 20) + 100_000
