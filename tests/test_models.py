@@ -152,6 +152,31 @@ def test_rare_values_share_an_input_and_still_count(spark):
     assert unseen.first()["predicted_booking_status"] == 0
 
 
+def test_rounds_that_change_nothing_are_not_run(spark):
+    """The model is that of all rounds, found in fewer jobs than it has rounds."""
+    from pyspark.ml.classification import GBTClassifier
+
+    value, cancelled = F.concat(F.lit("v"), F.col("id") % 3), F.col("id") % 5 < F.col("id") % 3 + 1
+    rows = spark.range(600).select(F.col("id").cast("string").alias("Booking_ID"), value.alias("market_segment_type"),
+                                   F.when(cancelled, "Canceled").otherwise("Not_Canceled").alias("booking_status"))
+    config = ModelConfig("settled", (), ("market_segment_type",), n_estimators=240, max_depth=3, min_gain=0.02)
+    spark.sparkContext.setJobGroup("settled", "fit")
+    try:
+        model, _ = fit_classifier(rows, config)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    trees = model.stages[-1]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("settled")) < 150
+    assert trees.getNumTrees == len(trees.treeWeights) == trees.getMaxIter() == 240 and trees.trees[0].depth > 0
+    encoded = rows.withColumn("label", (F.col("booking_status") == "Canceled").cast("double"))
+    for stage in model.stages[:-1]:
+        encoded = stage.transform(encoded)
+    every_round = GBTClassifier(maxIter=240, maxDepth=3, stepSize=0.3, seed=42, maxBins=256, minInfoGain=0.02).fit(encoded)
+    first, second = ({r[0]: r[1] for r in m.transform(encoded).select("market_segment_type", vector_to_array("probability")[1]).distinct().collect()}
+                     for m in (trees, every_round))
+    assert first == pytest.approx(second, abs=1e-8) and len(first) == 3
+
+
 def test_depth_matters(spark, sf_small):
     from dataclasses import replace
 
