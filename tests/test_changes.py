@@ -87,6 +87,21 @@ def test_a_change_rewrites_one_bucket_and_folding_keeps_the_copy(spark, odd_dir,
     assert spark_rows(again.live()) == before
 
 
+def test_replays_are_searched_in_more_tasks_the_more_rows_there_are(spark, odd_dir, monkeypatch):
+    from roomcast.operators import changes as operators
+
+    feed = C.changes(spark, odd_dir)
+    want = spark_rows(operators.replayed_rows(feed))
+    monkeypatch.setattr(operators, "ROWS_PER_TASK", feed.count() // 40)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        replays = operators.replayed_rows(feed)
+        assert replays.rdd.getNumPartitions() >= 40
+        assert spark_rows(replays) == want and want
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_feature_lookup_misses_are_absent_keys(spark, odd_dir):
     misses = C.feature_lookup_misses(spark, odd_dir)
     state = C.final_state(spark, odd_dir)
