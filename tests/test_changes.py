@@ -87,19 +87,23 @@ def test_a_change_rewrites_one_bucket_and_folding_keeps_the_copy(spark, odd_dir,
     assert spark_rows(again.live()) == before
 
 
-def test_replays_are_searched_in_more_tasks_the_more_rows_there_are(spark, odd_dir, monkeypatch):
+def test_replays_are_searched_in_more_tasks_the_more_rows_there_are(spark, monkeypatch):
     from roomcast.operators import changes as operators
 
-    feed = C.changes(spark, odd_dir)
-    want = spark_rows(operators.replayed_rows(feed))
-    monkeypatch.setattr(operators, "ROWS_PER_TASK", feed.count() // 40)
+    rows = spark.range(400).selectExpr("if(id % 7 = 0, null, id % 90) AS key", "if(id % 2 = 0, 0.0D, -0.0D) AS price")
+    monkeypatch.setattr(operators, "ROWS_PER_TASK", 10)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        replays = operators.replayed_rows(feed)
-        assert replays.rdd.getNumPartitions() >= 40
-        assert spark_rows(replays) == want and want
+        replays = operators.replayed_rows(rows)
+        assert replays.rdd.getNumPartitions() == 40
+        got = {r["key"]: r["copies"] for r in replays.collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+    want = {}
+    for i in range(400):
+        key = None if i % 7 == 0 else i % 90
+        want[key] = want.get(key, 0) + 1
+    assert got == {k: n for k, n in want.items() if n >= 2}
 
 
 def test_feature_lookup_misses_are_absent_keys(spark, odd_dir):
