@@ -113,10 +113,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     cuts = staged(texts.mapInPandas(
         _run_batches, "id long, version long, places array<int>, run array<long>, first array<int>, end array<int>"), "sentence-spans")
     runs = cuts.select("id", "version", F.inline(F.arrays_zip("run", "first", "end")))
-    repeated = runs.groupBy("run").agg(F.min(F.struct("id", "version", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    repeated = staged(repeated.select("run", "kept"),
-                      "sentence-spans")
-    later = runs.join(repeated, "run").where("struct(id, version, first) != kept")
+    # Most runs occur once.  Their hashes alone are counted first, so that only repeated runs are sent on with their places.
+    repeated = staged(runs.groupBy("run").count().where("count > 1").select("run"), "sentence-spans")
+    matches = staged(runs.join(repeated, "run"), "sentence-spans")
+    kept = matches.groupBy("run").agg(F.min(F.struct("id", "version", "first")).alias("kept"))
+    later = matches.join(kept, "run").where("struct(id, version, first) != kept")
     spans = later.groupBy("id", "version").agg(F.collect_list(F.struct("first", "end")).alias("spans"))    # bounded by the text
     lost = cuts.select("id", "version", F.size("places").alias("n"), "places").dropDuplicates(["id", "version"]).join(
         spans, ["id", "version"], "left").select("id", "version", (F.col("n") - 1).alias("n_sentences"), F.when(F.col("spans").isNotNull(), F.col("places")).alias("places"), "spans")

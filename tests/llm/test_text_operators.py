@@ -257,6 +257,15 @@ def test_sentence_spans(spark):
     assert "".join(sentence_spans.sentences(passage * 3)) == passage * 3
 
 
+def test_runs_that_occur_once_are_known_by_their_hash_alone(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sentence_spans, "staged", lambda df, job: stored.append(df) or df)
+    sentence_spans.remove_repeated_spans(frame(spark, [prose(1, 60), prose(2, 60), prose(1, 60)]))
+    _, repeated, matches = stored
+    assert repeated.columns == ["run"]
+    assert {r["id"] for r in matches.collect()} == {0, 2}
+
+
 def test_sentence_spans_of_repeated_ids(spark):
     passage, other = prose(4, 60), prose(5, 60)
     rows = [(1, passage), (1, passage), (1, other), (2, other + "\n" + passage), (2, None), (None, passage)]
