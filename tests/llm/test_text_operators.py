@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -328,6 +329,17 @@ def test_repeated_bytes(spark):
         assert (got[k]["n_removed"], got[k]["n_spans"]) == (sum(gone), len([x for x in bytes(gone).split(b"\0") if x]))
 
 
+def test_a_bucket_reports_few_rows_however_many_documents_it_meets():
+    docs, places = np.repeat(np.arange(3000), 2), np.tile([7, 3], 3000)
+    bucket = pd.DataFrame({"keys": [np.zeros(6000, np.uint64).tobytes()], "docs": [docs.tobytes()], "places": [repeated_bytes.packed(places)],
+                           "known_docs": [b""], "known_places": [b""]})
+    found = repeated_bytes._shared(np.uint64, 5)(bucket)
+    assert sorted(found["part"]) == list(range(5))
+    marks = pd.concat(repeated_bytes._gathered(rows) for _, rows in pd.concat([found, found]).groupby("part"))
+    assert sorted(marks["id"]) == list(range(3000))
+    assert all(repeated_bytes.unpacked([m]).tolist() == [3, 3, 7, 7] for m in marks["marks"])
+
+
 def test_difference_cover_has_every_difference():
     cover = repeated_bytes.difference_cover()
     assert {(a - b) % repeated_bytes.PERIOD for a in cover for b in cover} == set(range(repeated_bytes.PERIOD))
