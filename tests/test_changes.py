@@ -87,6 +87,29 @@ def test_a_change_rewrites_one_bucket_and_folding_keeps_the_copy(spark, odd_dir,
     assert spark_rows(again.live()) == before
 
 
+def test_a_trigger_writes_only_its_own_keys(spark, tmp_path, monkeypatch):
+    """However large the copy is; the sizes after each trigger and the copy are right, also after buckets were merged."""
+    from roomcast.sources.schemas import KEY, PREDICTION_VALUES
+    from roomcast.streaming import state
+    from roomcast.streaming.sync import KeyedCopy, sync_by_day
+
+    monkeypatch.setattr(state, "MOST_VERSIONS", 4)
+    # 400 bookings on the first day; then one is deleted and another one comes each day.
+    day = F.timestamp_seconds(F.lit(1704067200) + 86400 * F.col("day"))
+    rows = spark.range(400).selectExpr("id", "0L AS day", "'insert' AS kind").unionByName(
+        spark.range(1, 8).selectExpr("id", "id AS day", "'delete' AS kind")).unionByName(
+        spark.range(1, 8).selectExpr("id + 1000 AS id", "id AS day", "'insert' AS kind"))
+    feed = rows.select(F.concat(F.lit("B"), "id").alias(KEY), *[F.lit(1).alias(c) for c in PREDICTION_VALUES],
+                       F.col("kind").alias("_change_type"), F.col("day").alias("_commit_version"), day.alias("_commit_timestamp"))
+    copy = KeyedCopy(spark, str(tmp_path / "copy"), KEY, PREDICTION_VALUES)
+    days = sync_by_day(spark, feed, copy).orderBy("day").collect()
+    assert [(r["live_keys"], r["changed_keys"]) for r in days] == [(400, 400)] + [(400, 2)] * 7
+    written = [spark.read.parquet(copy.table.version_path(v)).count() for v in range(1, 9)]
+    assert written[:4] == [400, 2, 2, 2] and sum(written) < 900
+    assert {r[0] for r in copy.live().select(KEY).collect()} == {f"B{i}" for i in [0, *range(8, 400), *range(1001, 1008)]}
+    assert copy.apply(feed) == 400 and copy.table.fold() == [] and copy.live().count() == 400
+
+
 def test_replays_are_searched_in_more_tasks_the_more_rows_there_are(spark, monkeypatch):
     from roomcast.operators import changes as operators
 
